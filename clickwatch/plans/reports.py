@@ -35,9 +35,8 @@ def traffic_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def ip_activity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per address over the whole table: volume, labels, breadth and active time."""
-    events = click_events(spark, data_dir)
+def activity_profile(events: DataFrame) -> DataFrame:
+    """Per address (null is one address): volume, labels, breadth and active time."""
     timed = usable_time(F.col("unix_time"))
     usable_t = F.when(timed, F.col("unix_time"))
     return events.groupBy("ip").agg(
@@ -52,6 +51,11 @@ def ip_activity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def ip_activity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per address over the whole table: volume, labels, breadth and active time."""
+    return activity_profile(click_events(spark, data_dir))
+
+
 def top_talkers_hourly(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The k busiest addresses of every hour; ties by address."""
     events = _timed_events(spark, data_dir).where(F.col("ip").isNotNull())
