@@ -93,3 +93,18 @@ def run_to_end(query: StreamingQuery) -> StreamingQuery:
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
     return query
+
+
+def watermark_metrics(query: StreamingQuery) -> list[dict]:
+    """Per finished micro-batch: input rows, rows dropped as too late, state rows, watermark."""
+    out = []
+    for p in query.recentProgress:
+        ops = p.get("stateOperators") or [{}]
+        out.append({
+            "batch_id": int(p["batchId"]),
+            "input_rows": int(p.get("numInputRows", 0)),
+            "dropped_by_watermark": int(sum(o.get("numRowsDroppedByWatermark", 0) for o in ops)),
+            "state_rows": int(sum(o.get("numRowsTotal", 0) for o in ops)),
+            "watermark": (p.get("eventTime") or {}).get("watermark"),
+        })
+    return out
