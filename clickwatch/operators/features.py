@@ -46,10 +46,23 @@ def time_window(config: DetectorConfig) -> Column:
     return F.window("event_time", f"{config.window_s} seconds", f"{config.slide_s} seconds")
 
 
-def feature_aggregates(config: DetectorConfig) -> list[Column]:
+def distinct_count(col: str, streaming: bool) -> Column:
+    """Exact count of distinct non-null values.
+
+    Batch plans use ``count(DISTINCT)``, which Spark runs as two hash
+    aggregations in generated code; streaming aggregation does not accept
+    distinct aggregates, so streams keep the set of values per group (its
+    size bounded by the distinct values, not the events).
+    """
+    if streaming:
+        return F.size(F.collect_set(col))
+    return F.count_distinct(F.col(col)).cast("int")
+
+
+def feature_aggregates(config: DetectorConfig, streaming: bool = False) -> list[Column]:
     return [
         F.count(F.lit(1)).alias("cnt"),
-        F.size(F.collect_set("category_id")).alias("uniq_cnt"),
+        distinct_count("category_id", streaming).alias("uniq_cnt"),
         F.count_if(label_match("type", config.numerator)).alias("clicks"),
         F.count_if(label_match("type", config.denominator)).alias("views"),
     ]
@@ -74,7 +87,7 @@ def window_features(events: DataFrame, config: DetectorConfig = STANDARD) -> Dat
     ``event_time`` first when streaming).
     """
     grouped = with_event_time(events).groupBy(time_window(config).alias("window"), F.col("ip"))
-    agg = grouped.agg(*feature_aggregates(config))
+    agg = grouped.agg(*feature_aggregates(config, events.isStreaming))
     return agg.select(
         *_window_bounds(),
         "ip",

@@ -49,7 +49,7 @@ def tumbling_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def window_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each usable event once per sliding window containing it."""
-    return feat.assign_windows(click_events(spark, data_dir), STANDARD.window_s, STANDARD.slide_s)
+    return feat.assign_windows(click_events(spark, data_dir, spread_rows=False), STANDARD.window_s, STANDARD.slide_s)
 
 
 def window_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,7 +167,7 @@ def sql_functions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored event with its UTC event time (null when unusable)."""
-    events = click_events(spark, data_dir)
+    events = click_events(spark, data_dir, spread_rows=False)
     return events.withColumn("event_time", to_event_time(F.col("unix_time")))
 
 
@@ -184,7 +184,7 @@ def reject_split(spark: SparkSession, data_dir: str) -> DataFrame:
     from clickwatch.sinks.tables import write_with_quarantine
 
     folder = new_folder(spark, "reject_split")
-    return write_with_quarantine(reject_reasons(click_events(spark, data_dir)), folder, "reject_reason")
+    return write_with_quarantine(reject_reasons(click_events(spark, data_dir, spread_rows=False)), folder, "reject_reason")
 
 
 def events_as_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -281,6 +281,14 @@ FROM ({ALERTS_SQL}) a"""
 
 CONSOLE_PREVIEW_SQL = f"SELECT * FROM ({RANKED_ALERTS_SQL}) r WHERE rank <= 20"
 
+WINDOW_EVIDENCE_SQL = f"""
+SELECT (e.unix_time // 60 - w.i) * 60 AS utime_start, (e.unix_time // 60 - w.i) * 60 + 120 AS utime_end, ip,
+       coalesce(list_sort(list(type) FILTER (WHERE type IS NOT NULL)), []::VARCHAR[]) AS types,
+       coalesce(list_sort(list(category_id) FILTER (WHERE category_id IS NOT NULL)), []::INTEGER[]) AS categories
+FROM click_events e, range(2) w(i)
+WHERE e.unix_time BETWEEN 0 AND {MAX_EPOCH_S}
+GROUP BY ALL"""
+
 ARRAY_LABEL_RATIO_SQL = f"SELECT utime_start, ip, {RATIO_SQL} AS ratio FROM ({features_sql()}) f"
 
 ARRAY_DISTINCT_COUNT_SQL = f"SELECT utime_start, ip, uniq_cnt FROM ({features_sql()}) f"

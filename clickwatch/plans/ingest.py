@@ -24,12 +24,12 @@ CLICK_TOPIC = "clickstream"
 
 def framed_log_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every log line with its typed event fields and whether it held an object."""
-    return parse_log_lines(read_table(spark, data_dir, "log_lines"))
+    return parse_log_lines(read_table(spark, data_dir, "log_lines", spread_rows=True))
 
 
 def kafka_payload_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every topic record with its position, broker time and typed event fields."""
-    return decode_records(read_table(spark, data_dir, "kafka_records"))
+    return decode_records(read_table(spark, data_dir, "kafka_records", spread_rows=True))
 
 
 def parse_outcome(raw_is_null: Column, parsed: Column) -> Column:
@@ -46,11 +46,11 @@ def parse_outcome(raw_is_null: Column, parsed: Column) -> Column:
 
 def ingest_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per (source, parse outcome) over log lines and topic records."""
-    lines = read_table(spark, data_dir, "log_lines").select(
+    lines = read_table(spark, data_dir, "log_lines", spread_rows=True).select(
         F.lit("log_lines").alias("source"), F.col("line").isNull().alias("raw_null"),
         parse_event_text(F.col("line")).alias("e"),
     )
-    records = read_table(spark, data_dir, "kafka_records")
+    records = read_table(spark, data_dir, "kafka_records", spread_rows=True)
     # Invalid UTF-8 is not an object; only a missing value counts as empty.
     valid = F.coalesce(F.is_valid_utf8(F.col("value").cast("string")), F.lit(False))
     recs = records.select(
@@ -68,7 +68,7 @@ def ingest_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per log file: lines, usable events, event-time range and array framing."""
-    lines = read_table(spark, data_dir, "log_lines")
+    lines = read_table(spark, data_dir, "log_lines", spread_rows=True)
     parsed = lines.select("file_name", "line_no", "line", parse_event_text(F.col("line")).alias("e"))
     usable = F.col("e.ip").isNotNull() & F.coalesce(usable_time(F.col("e.unix_time")), F.lit(False))
     usable_t = F.when(usable, F.col("e.unix_time"))
@@ -95,7 +95,7 @@ def kafka_partition_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     every copy but one of a repeated value is a re-delivery, then per
     partition.
     """
-    records = read_table(spark, data_dir, "kafka_records")
+    records = read_table(spark, data_dir, "kafka_records", spread_rows=True)
     per_value = records.groupBy("topic", "partition", "value").agg(
         F.count(F.lit(1)).alias("n"),
         F.min("offset").alias("lo"),
@@ -138,7 +138,7 @@ def prior_max(df: DataFrame, keys: list[str], order: str, value: str, block_size
 
 def late_arrival_report(spark: SparkSession, data_dir: str, allowance_s: int = 300) -> DataFrame:
     """Per partition: how late events arrive against the event time already seen."""
-    decoded = decode_records(read_table(spark, data_dir, "kafka_records"))
+    decoded = decode_records(read_table(spark, data_dir, "kafka_records", spread_rows=True))
     timed = decoded.where(usable_time(F.col("unix_time"))).select("topic", "partition", "offset", "unix_time")
     with_prior = prior_max(timed, ["topic", "partition"], "offset", "unix_time")
     lateness = F.greatest(F.coalesce(F.col("prior") - F.col("unix_time"), F.lit(0)), F.lit(0))
@@ -194,7 +194,7 @@ def log_relay_to_topic(spark: SparkSession, data_dir: str, brokers: str | None =
     """
     from clickwatch.sinks.topics import publish
 
-    records = relay_records(read_table(spark, data_dir, "log_lines"))
+    records = relay_records(read_table(spark, data_dir, "log_lines", spread_rows=True))
     if brokers:
         publish(records.select("value", "partition"), brokers, CLICK_TOPIC, acks="1")
     folder = new_folder(spark, "log_relay")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from clickwatch.functions.labels import label_match, rule_ratio_passes, safe_ratio
 from clickwatch.functions.timefuncs import floor_to, usable_time
+from clickwatch.operators.features import distinct_count
 from clickwatch.sources.events import click_events
 from clickwatch.sources.tables import read_table
 from clickwatch.workspace import new_folder
@@ -77,7 +78,7 @@ def profile_features(events: DataFrame, profiles: list) -> DataFrame:
     windows = profile_windows(events, profiles)
     agg = windows.groupBy("profile_id", "utime_start", "window_s", "ip").agg(
         F.count(F.lit(1)).alias("cnt"),
-        F.size(F.collect_set("category_id")).alias("uniq_cnt"),
+        distinct_count("category_id", events.isStreaming).alias("uniq_cnt"),
         F.count_if("is_num").alias("clicks"),
         F.count_if("is_den").alias("views"),
     )

@@ -21,7 +21,7 @@ from clickwatch.sources.events import click_events
 
 
 def _timed_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return click_events(spark, data_dir).where(usable_time(F.col("unix_time")))
+    return click_events(spark, data_dir, spread_rows=False).where(usable_time(F.col("unix_time")))
 
 
 def traffic_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +53,7 @@ def activity_profile(events: DataFrame) -> DataFrame:
 
 def ip_activity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per address over the whole table: volume, labels, breadth and active time."""
-    return activity_profile(click_events(spark, data_dir))
+    return activity_profile(click_events(spark, data_dir, spread_rows=False))
 
 
 def top_talkers_hourly(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
@@ -68,7 +68,7 @@ def top_talkers_hourly(spark: SparkSession, data_dir: str, k: int = 10) -> DataF
 
 def ip_traffic_share(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """The k addresses with most events and their share of all rows."""
-    events = click_events(spark, data_dir)
+    events = click_events(spark, data_dir, spread_rows=False)
     total = events.agg(F.count(F.lit(1))).scalar()
     counts = events.where(F.col("ip").isNotNull()).groupBy("ip").agg(F.count(F.lit(1)).alias("events"))
     order = [F.col("events").desc(), F.col("ip")]
@@ -83,7 +83,7 @@ def ip_traffic_share(spark: SparkSession, data_dir: str, k: int = 20) -> DataFra
 
 def duplicate_event_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event rows stored more than once (all four fields equal, null = null)."""
-    events = click_events(spark, data_dir)
+    events = click_events(spark, data_dir, spread_rows=False)
     copies = events.groupBy("ip", "unix_time", "type", "category_id").agg(F.count(F.lit(1)).alias("copies"))
     return copies.where(F.col("copies") >= 2)
 
@@ -226,7 +226,7 @@ def category_hour_sketches(events: DataFrame) -> DataFrame:
 
 def approx_ips_per_category_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct addresses per category and hour (sketches merge upward)."""
-    cells = category_hour_sketches(click_events(spark, data_dir))
+    cells = category_hour_sketches(click_events(spark, data_dir, spread_rows=False))
     return cells.select("hour_start", "category_id", "events", sketches.sketch_estimate(F.col("ip_sketch")).alias("approx_ips"))
 
 
@@ -238,7 +238,7 @@ def approx_window_count_quantiles(spark: SparkSession, data_dir: str) -> DataFra
 
 def heavy_hitter_ips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Addresses carrying at least 1% of all events, one pass, approximate counts."""
-    return sketches.heavy_hitters(click_events(spark, data_dir), "ip", fraction=0.01, error=0.001)
+    return sketches.heavy_hitters(click_events(spark, data_dir, spread_rows=False), "ip", fraction=0.01, error=0.001)
 
 
 # ---------------------------------------------------------------- reference SQL

@@ -9,9 +9,31 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Batch read of one table; filters and column choices push into the scan."""
-    return spark.read.parquet(table_path(data_dir, name))
+def read_table(spark: SparkSession, data_dir: str, name: str, spread_rows: bool = False) -> DataFrame:
+    """Batch read of one table; filters and column choices push into the scan.
+
+    With ``spread_rows``, a scan that yields fewer tasks than the session
+    has cores (one large row group, say) is spread round-robin first, so
+    CPU-heavy parsing and window expansion after it run on every core.
+    Scans with enough splits, the normal case at scale, are left alone.
+    """
+    df = spark.read.parquet(table_path(data_dir, name))
+    return spread(df) if spread_rows else df
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread ``df`` over the session's cores when it has fewer partitions.
+
+    Rows are hashed on all their columns: deterministic, so a retried task
+    rebuilds the same partitions, and unlike round-robin it needs no sort.
+    Equal rows land together, which only matters for exact duplicates.
+    """
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        current = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    return df.repartition(target, *df.columns) if current < target else df
 
 
 def stream_table(

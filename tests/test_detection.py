@@ -7,6 +7,7 @@ CASES = [
     (d.window_features, d.WINDOW_FEATURES_SQL),
     (d.tumbling_features, d.TUMBLING_FEATURES_SQL),
     (d.window_assignment, d.WINDOW_ASSIGNMENT_SQL),
+    (d.window_evidence, d.WINDOW_EVIDENCE_SQL),
     (d.rule_flags, d.RULE_FLAGS_SQL),
     (d.rule_event_rate, d.RULE_EVENT_RATE_SQL),
     (d.rule_category_spread, d.RULE_CATEGORY_SPREAD_SQL),
