@@ -34,9 +34,8 @@ def _norm(v):
             return "Inf" if v > 0 else "-Inf"
         return round(v, 9)
     if isinstance(v, dt.datetime):
-        if v.tzinfo is None:
-            v = v.replace(tzinfo=dt.timezone.utc)
-        return int(v.timestamp() * 1_000_000)
+        # PySpark returns instants as naive datetimes in the process's local zone.
+        return int(round(v.timestamp() * 1_000_000))
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, (bytes, bytearray, memoryview)):
