@@ -11,7 +11,7 @@ typed read then happens in the JVM, with no Python in the path.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The four event fields, in the order of the fixed event schema.
@@ -42,15 +42,7 @@ def _typed_integer(v: Column, sql_type: str) -> Column:
     return F.when(F.schema_of_variant(v) == "BIGINT", F.try_variant_get(v, "$", sql_type))
 
 
-def parse_event_text(text: Column) -> Column:
-    """Struct of the four typed event fields plus ``is_object`` and ``body``.
-
-    ``body`` is the text left after stripping the framing. ``is_object`` is
-    true when it begins with one complete JSON object; otherwise all four
-    fields are null. Text after the first object is ignored.
-    """
-    body = strip_framing(text)
-    raw = F.from_json(body, _RAW_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT})
+def _typed_fields(raw: Column, body: Column) -> Column:
     is_object = F.coalesce(body.startswith("{") & raw.isNotNull() & raw[_CORRUPT].isNull(), F.lit(False))
     return F.struct(
         F.when(is_object, _typed_string(raw["ip"])).alias("ip"),
@@ -62,6 +54,32 @@ def parse_event_text(text: Column) -> Column:
     )
 
 
+def parse_events(df: DataFrame, text: Column, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``df``'s kept columns plus the parsed fields of ``text``, each row parsed once.
+
+    Framing strip and JSON parse are separate projections (Spark keeps them
+    apart rather than repeat a costly expression), and the typed fields come
+    out of a one-element generator, so filters on them cannot be pushed
+    below it and trigger a second parse.
+    """
+    stripped = df.select(*keep, strip_framing(text).alias("_body"))
+    raw = stripped.select(*keep, "_body", F.from_json(F.col("_body"), _RAW_SCHEMA,
+                                                      {"columnNameOfCorruptRecord": _CORRUPT}).alias("_raw"))
+    return raw.select(*keep, F.inline(F.array(_typed_fields(F.col("_raw"), F.col("_body")))))
+
+
+def parse_event_text(text: Column) -> Column:
+    """Struct of the four typed event fields plus ``is_object`` and ``body``.
+
+    ``body`` is the text left after stripping the framing. ``is_object`` is
+    true when it begins with one complete JSON object; otherwise all four
+    fields are null. Text after the first object is ignored.
+    """
+    body = strip_framing(text)
+    raw = F.from_json(body, _RAW_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT})
+    return _typed_fields(raw, body)
+
+
 def is_valid_utf8_bytes(value: Column) -> Column:
     """True when a binary value holds valid UTF-8 (null for a null value)."""
     return F.is_valid_utf8(value.cast("string"))

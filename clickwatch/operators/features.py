@@ -42,6 +42,11 @@ def with_event_time(events: DataFrame) -> DataFrame:
     return events.withColumn("event_time", event_time(F.col("unix_time")))
 
 
+def timed_events(events: DataFrame) -> DataFrame:
+    """Events with a usable time, with ``event_time``; the range test reaches the file scan."""
+    return with_event_time(events.where(usable_time(F.col("unix_time"))))
+
+
 def time_window(config: DetectorConfig) -> Column:
     return F.window("event_time", f"{config.window_s} seconds", f"{config.slide_s} seconds")
 
@@ -86,7 +91,7 @@ def window_features(events: DataFrame, config: DetectorConfig = STANDARD) -> Dat
     Works on batch and streaming input (declare the watermark on
     ``event_time`` first when streaming).
     """
-    grouped = with_event_time(events).groupBy(time_window(config).alias("window"), F.col("ip"))
+    grouped = timed_events(events).groupBy(time_window(config).alias("window"), F.col("ip"))
     agg = grouped.agg(*feature_aggregates(config, events.isStreaming))
     return agg.select(
         *_window_bounds(),
@@ -101,7 +106,7 @@ def window_features(events: DataFrame, config: DetectorConfig = STANDARD) -> Dat
 
 def window_evidence(events: DataFrame, config: DetectorConfig = STANDARD) -> DataFrame:
     """Per (window, ip): every non-null type and category, duplicates kept, sorted."""
-    grouped = with_event_time(events).groupBy(time_window(config).alias("window"), F.col("ip"))
+    grouped = timed_events(events).groupBy(time_window(config).alias("window"), F.col("ip"))
     agg = grouped.agg(
         F.array_sort(F.collect_list("type")).alias("types"),
         F.array_sort(F.collect_list("category_id")).alias("categories"),

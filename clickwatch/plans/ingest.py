@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickwatch.functions.payload import event_json, parse_event_text
+from clickwatch.functions.payload import event_json, parse_events
 from clickwatch.functions.timefuncs import usable_time
 from clickwatch.sinks.topics import partition_for
 from clickwatch.sources.events import EVENT_SCHEMA, as_events, click_events
@@ -46,22 +46,20 @@ def parse_outcome(raw_is_null: Column, parsed: Column) -> Column:
 
 def ingest_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per (source, parse outcome) over log lines and topic records."""
-    lines = read_table(spark, data_dir, "log_lines", spread_rows=True).select(
-        F.lit("log_lines").alias("source"), F.col("line").isNull().alias("raw_null"),
-        parse_event_text(F.col("line")).alias("e"),
+    lines = parse_events(
+        read_table(spark, data_dir, "log_lines", spread_rows=True).select(
+            F.lit("log_lines").alias("source"), F.col("line").isNull().alias("raw_null"), "line"),
+        F.col("line"), ("source", "raw_null"),
     )
-    records = read_table(spark, data_dir, "kafka_records", spread_rows=True)
-    # Invalid UTF-8 is not an object; only a missing value counts as empty.
-    valid = F.coalesce(F.is_valid_utf8(F.col("value").cast("string")), F.lit(False))
-    recs = records.select(
-        F.lit("kafka_records").alias("source"), F.col("value").isNull().alias("raw_null"),
-        F.when(valid, parse_event_text(decoded_text(F.col("value"))))
-        .otherwise(F.struct(F.lit(None).cast("string").alias("ip"), F.lit(None).cast("bigint").alias("unix_time"),
-                            F.lit(None).cast("string").alias("type"), F.lit(None).cast("int").alias("category_id"),
-                            F.lit(False).alias("is_object"), F.lit("x").alias("body"))).alias("e"),
+    # Invalid UTF-8 decodes to null text: no object, yet not a missing value.
+    recs = parse_events(
+        read_table(spark, data_dir, "kafka_records", spread_rows=True).select(
+            F.lit("kafka_records").alias("source"), F.col("value").isNull().alias("raw_null"), "value"),
+        decoded_text(F.col("value")), ("source", "raw_null"),
     )
     both = lines.unionByName(recs)
-    return both.groupBy("source", parse_outcome(F.col("raw_null"), F.col("e")).alias("outcome")).agg(
+    fields = F.struct("ip", "unix_time", "is_object", "body")
+    return both.groupBy("source", parse_outcome(F.col("raw_null"), fields).alias("outcome")).agg(
         F.count(F.lit(1)).alias("rows")
     )
 
@@ -69,9 +67,9 @@ def ingest_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def log_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per log file: lines, usable events, event-time range and array framing."""
     lines = read_table(spark, data_dir, "log_lines", spread_rows=True)
-    parsed = lines.select("file_name", "line_no", "line", parse_event_text(F.col("line")).alias("e"))
-    usable = F.col("e.ip").isNotNull() & F.coalesce(usable_time(F.col("e.unix_time")), F.lit(False))
-    usable_t = F.when(usable, F.col("e.unix_time"))
+    parsed = parse_events(lines, F.col("line"), ("file_name", "line_no", "line"))
+    usable = F.col("ip").isNotNull() & F.coalesce(usable_time(F.col("unix_time")), F.lit(False))
+    usable_t = F.when(usable, F.col("unix_time"))
     summary = parsed.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("lines"),
         F.max("line_no").alias("max_line_no"),
@@ -118,7 +116,7 @@ def kafka_partition_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def prior_max(df: DataFrame, keys: list[str], order: str, value: str, block_size: int = 1 << 16) -> DataFrame:
+def prior_max(df: DataFrame, keys: list[str], order: str, value: str, block_size: int = 1 << 13) -> DataFrame:
     """Add ``prior``: the largest ``value`` among rows of the same keys with smaller ``order``.
 
     A topic partition can be far larger than one task should sort, so
@@ -127,12 +125,16 @@ def prior_max(df: DataFrame, keys: list[str], order: str, value: str, block_size
     (small) block table, and only rows inside one block are sorted together.
     """
     blocked = df.withColumn("_block", F.floor(F.col(order) / block_size))
-    block_max = blocked.groupBy(*keys, "_block").agg(F.max(value).alias("_block_max"))
+    block = Window.partitionBy(*keys, "_block")
+    within = blocked.select(
+        "*",
+        F.max(value).over(block.orderBy(order).rowsBetween(Window.unboundedPreceding, -1)).alias("_within"),
+        F.max(value).over(block).alias("_block_max"),
+    )
+    block_max = within.groupBy(*keys, "_block").agg(F.max("_block_max").alias("_block_max"))
     earlier = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     carried = block_max.select(*keys, "_block", F.max("_block_max").over(earlier).alias("_carry"))
-    inside = Window.partitionBy(*keys, "_block").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    within = blocked.withColumn("_within", F.max(value).over(inside))
-    joined = within.join(carried, [*keys, "_block"], "left")
+    joined = within.drop("_block_max").join(carried, [*keys, "_block"], "left")
     return joined.withColumn("prior", F.greatest("_carry", "_within")).drop("_block", "_carry", "_within")
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clickwatch.functions.payload import is_valid_utf8_bytes, parse_event_text
+from clickwatch.functions.payload import is_valid_utf8_bytes, parse_events
 
 # Columns of a record as the topic source returns them.
 KAFKA_SCHEMA = T.StructType(
@@ -57,6 +57,8 @@ def decoded_text(value: F.Column) -> F.Column:
 
 
 def decode_records(records: DataFrame, keep: tuple[str, ...] = ("topic", "partition", "offset", "timestamp")) -> DataFrame:
-    """One row per record: the kept columns, the four typed fields, ``is_object``."""
-    parsed = records.select(*keep, parse_event_text(decoded_text(F.col("value"))).alias("e"))
-    return parsed.select(*keep, "e.ip", "e.unix_time", "e.type", "e.category_id", "e.is_object")
+    """One row per record: the kept columns, the four typed fields, ``is_object``.
+
+    Each record is parsed once, however later steps filter on the fields.
+    """
+    return parse_events(records, decoded_text(F.col("value")), keep).drop("body")

@@ -10,13 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickwatch.functions.payload import parse_event_text
+from clickwatch.functions.payload import parse_events
 
 
 def parse_log_lines(lines: DataFrame, text_col: str = "line", keep: tuple[str, ...] = ("file_name", "line_no")) -> DataFrame:
-    """One row per line: the kept columns, the four typed fields, ``is_object``."""
-    parsed = lines.select(*keep, parse_event_text(F.col(text_col)).alias("e"))
-    return parsed.select(*keep, "e.ip", "e.unix_time", "e.type", "e.category_id", "e.is_object")
+    """One row per line: the kept columns, the four typed fields, ``is_object``.
+
+    Each line is parsed once, however later steps filter on the fields.
+    """
+    return parse_events(lines, F.col(text_col), keep).drop("body")
 
 
 def read_log_folder(spark: SparkSession, folder: str, streaming: bool = True) -> DataFrame:
