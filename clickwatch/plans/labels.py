@@ -39,7 +39,8 @@ def label_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def labelled_population(spark: SparkSession, data_dir: str) -> DataFrame:
     """(ip, is_bot) for labelled addresses seen with a usable event time."""
-    seen = click_events(spark, data_dir).where(usable_time(F.col("unix_time"))).select("ip")
+    events = click_events(spark, data_dir, spread_rows=False)
+    seen = events.where(usable_time(F.col("unix_time"))).select("ip").distinct()
     return label_latest(spark, data_dir).join(seen, "ip", "left_semi").select("ip", "is_bot")
 
 

@@ -40,3 +40,21 @@ class FolderTopic:
 
     def read(self, spark) -> DataFrame:
         return spark.read.parquet(self.folder)
+
+
+class KafkaTopic:
+    """A live topic with the same micro-batch interface as ``FolderTopic``.
+
+    Records need a ``value`` column and may carry ``key`` and ``partition``.
+    Kafka itself is at-least-once under replays, so consumers keep the
+    latest record per key, as the alert and relay records are designed for.
+    """
+
+    def __init__(self, brokers: str, topic: str, acks: str = "1"):
+        self.brokers = brokers
+        self.topic = topic
+        self.acks = acks
+
+    def write(self, records: DataFrame, batch_id: int) -> None:
+        cols = [c for c in ("key", "value", "partition") if c in records.columns]
+        publish(records.select(*cols), self.brokers, self.topic, self.acks)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from clickwatch.config import STANDARD
 from clickwatch.operators.rules import ALERT_COLUMNS
 from clickwatch.plans.detection import ALERTS_SQL, FLAGGED_SQL, RATIO_SQL, features_sql
-from clickwatch.sinks.topics import FolderTopic, partition_for
+from clickwatch.sinks.topics import FolderTopic, KafkaTopic, partition_for
 from clickwatch.sources.events import as_events, stream_click_events
 from clickwatch.sources.kafka import decode_records
 from clickwatch.sources.logs import parse_log_lines
@@ -104,29 +104,29 @@ def alert_records(updates: DataFrame, partitions: int = 1) -> DataFrame:
 
 
 class AlertPublisher:
-    """Micro-batch writer of alert records to a topic (or its folder stand-in)."""
+    """Micro-batch writer of alert records to topics (``KafkaTopic`` or ``FolderTopic``)."""
 
     durable = True
 
-    def __init__(self, topic: FolderTopic, brokers: str | None = None, partitions: int = 1):
-        self.topic = topic
-        self.brokers = brokers
+    def __init__(self, *topics, partitions: int = 1):
+        self.topics = topics
         self.partitions = partitions
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        records = alert_records(batch, self.partitions)
-        if self.brokers:
-            from clickwatch.sinks.topics import publish
-
-            publish(records.select(F.col("key"), "value", "partition"), self.brokers, ALERT_TOPIC)
-        self.topic.write(records, batch_id)
+        records = alert_records(batch, self.partitions).persist()
+        try:
+            for topic in self.topics:
+                topic.write(records, batch_id)
+        finally:
+            records.unpersist()
 
 
 def alerts_to_topic(spark: SparkSession, data_dir: str, brokers: str | None = None) -> DataFrame:
     """Alerts published as JSON records keyed by address; returns the consumers' final view."""
     folder = new_folder(spark, "alerts_to_topic")
     topic = FolderTopic(f"{folder}/topic")
-    run_to_end(start_detection(stream_click_events(spark, data_dir), AlertPublisher(topic, brokers),
+    targets = [topic] + ([KafkaTopic(brokers, ALERT_TOPIC)] if brokers else [])
+    run_to_end(start_detection(stream_click_events(spark, data_dir), AlertPublisher(*targets),
                                f"{folder}/checkpoint", mode="update", available_now=True,
                                query_name="alerts_to_topic"))
     records = topic.read(spark)
