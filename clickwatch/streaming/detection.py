@@ -69,16 +69,16 @@ def start_detection(
     if show_schemas:
         events.printSchema()
         result.printSchema()
-    writer = result.writeStream.outputMode(mode).queryName(query_name)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=f"{config.trigger_s} seconds")
+    # The console shows alerts busiest first; a stream can be sorted only in complete mode.
+    shown = result.orderBy(*alert_order()) if sink == "console" and mode == "complete" else result
+    writer = shown.writeStream.outputMode(mode).queryName(query_name)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    else:
+        writer = writer.trigger(processingTime=f"{config.trigger_s} seconds")
     if checkpoint:
         writer = writer.option("checkpointLocation", checkpoint)
     if sink == "console":
-        if mode == "complete":
-            writer = result.orderBy(*alert_order()).writeStream.outputMode(mode).queryName(query_name)
-            writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=f"{config.trigger_s} seconds")
-            if checkpoint:
-                writer = writer.option("checkpointLocation", checkpoint)
         return writer.format("console").option("truncate", False).option("numRows", console_rows).start()
     if isinstance(sink, str):
         if mode != "append":
