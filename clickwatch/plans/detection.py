@@ -22,7 +22,7 @@ from clickwatch.functions.timefuncs import MAX_EPOCH_S, event_time as to_event_t
 from clickwatch.functions.timefuncs import usable_time
 from clickwatch.operators import features as feat
 from clickwatch.operators.ranking import rank_by, top_k
-from clickwatch.operators.rules import ALERT_COLUMNS, alert_order, alerts, flag_rules
+from clickwatch.operators.rules import alert_order, alerts, flag_rules
 from clickwatch.sinks.tables import write_table
 from clickwatch.sources.events import click_events, events_as_clicks as adapt_events
 from clickwatch.sources.tables import read_table

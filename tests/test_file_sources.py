@@ -1,4 +1,3 @@
-from pyspark.sql import functions as F
 
 from clickwatch.plans.detection import ALERTS_SQL
 from clickwatch.plans.ingest import export_json_log
