@@ -105,13 +105,43 @@ def window_features(events: DataFrame, config: DetectorConfig = STANDARD) -> Dat
 
 
 def window_evidence(events: DataFrame, config: DetectorConfig = STANDARD) -> DataFrame:
-    """Per (window, ip): every non-null type and category, duplicates kept, sorted."""
-    grouped = timed_events(events).groupBy(time_window(config).alias("window"), F.col("ip"))
-    agg = grouped.agg(
-        F.array_sort(F.collect_list("type")).alias("types"),
-        F.array_sort(F.collect_list("category_id")).alias("categories"),
+    """Per (window, ip): every non-null type and category, duplicates kept, sorted.
+
+    Events are first counted per (window, ip, type, category) with map-side
+    combining, so a flooding address ships one row per distinct pair rather
+    than every event; the lists are rebuilt from the counts after the
+    shuffle. Batch only: streams keep lists with ``collect_list``.
+    """
+    windowed = timed_events(events).select(time_window(config).alias("window"), "ip", "type", "category_id")
+    if events.isStreaming:
+        agg = windowed.groupBy("window", "ip").agg(
+            F.array_sort(F.collect_list("type")).alias("types"),
+            F.array_sort(F.collect_list("category_id")).alias("categories"),
+        )
+    else:
+        agg = evidence_lists(windowed, ["window", "ip"])
+    return agg.select(F.unix_seconds("window.start").alias("utime_start"), F.unix_seconds("window.end").alias("utime_end"),
+                      "ip", "types", "categories")
+
+
+def evidence_lists(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Per ``keys``: sorted lists of every non-null ``type`` and ``category_id``.
+
+    Rows are counted per (keys, type, category) first, with map-side
+    combining; the lists are rebuilt from those counts after the shuffle.
+    """
+    pairs = rows.groupBy(*keys, "type", "category_id").agg(F.count(F.lit(1)).alias("n"))
+    grouped = pairs.groupBy(*keys).agg(F.collect_list(F.struct("type", "category_id", "n")).alias("p"))
+    return grouped.select(
+        *keys,
+        F.array_sort(_repeat(F.col("p"), "type")).alias("types"),
+        F.array_sort(_repeat(F.col("p"), "category_id")).alias("categories"),
     )
-    return agg.select(F.unix_seconds("window.start").alias("utime_start"), F.unix_seconds("window.end").alias("utime_end"), "ip", "types", "categories")
+
+
+def _repeat(pairs: Column, field: str) -> Column:
+    present = F.filter(pairs, lambda x: x[field].isNotNull())
+    return F.flatten(F.transform(present, lambda x: F.array_repeat(x[field], x["n"].cast("int"))))
 
 
 def assign_windows(events: DataFrame, window_s: int = 120, slide_s: int = 60) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from clickwatch.config import STANDARD
 from clickwatch.functions.labels import label_match
 from clickwatch.functions.timefuncs import MAX_EPOCH_S, usable_time
-from clickwatch.operators.features import assign_windows
+from clickwatch.operators.features import assign_windows, evidence_lists
 from clickwatch.plans.detection import ALERTS_SQL, standard_alerts
 from clickwatch.sources.events import click_events
 
@@ -67,10 +67,7 @@ def alert_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
         keys, (windowed["utime_start"] == keys["utime_start"]) & windowed["ip"].eqNullSafe(keys["alert_ip"]),
         "left_semi",
     )
-    evidence = matched.groupBy("utime_start", "ip").agg(
-        F.array_sort(F.collect_list("type")).alias("types"),
-        F.array_sort(F.collect_list("category_id")).alias("categories"),
-    ).withColumnRenamed("ip", "evidence_ip")
+    evidence = evidence_lists(matched, ["utime_start", "ip"]).withColumnRenamed("ip", "evidence_ip")
     joined = alerts.join(
         evidence, (alerts["utime_start"] == evidence["utime_start"]) & alerts["ip"].eqNullSafe(evidence["evidence_ip"])
     )
