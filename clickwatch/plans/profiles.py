@@ -2,14 +2,17 @@
 
 The profile table is configuration, small by nature; it is read to the
 driver (its size checked) to build the plan. All valid profiles then run
-together: each event is exploded into its windows under every profile
-(``window_s / slide_s`` rows per profile), and one aggregation keyed on
-(profile, window, ip) computes every profile's features, so the event
-table is scanned and shuffled once however many profiles there are.
+together: events are counted per (address, category, pane), the pane being
+the gcd of all slides, with map-side combining; each count is expanded into
+its windows under every profile (``window_s / slide_s`` rows per profile);
+and one aggregation keyed on (profile, window, ip) computes every profile's
+features. The event table is scanned once however many profiles there are.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,34 +56,61 @@ def checked_profiles(profiles: DataFrame) -> DataFrame:
     )
 
 
-def profile_windows(events: DataFrame, profiles: list) -> DataFrame:
-    """Each usable event once per (profile, window) containing it, with label matches."""
+def _label_columns(profiles: list) -> dict[str, str]:
+    """One count column per distinct label (compared lower-cased)."""
+    labels = {}
+    for p in profiles:
+        for label in (p.numerator, p.denominator):
+            labels.setdefault(label.lower(), f"_label_{len(labels)}")
+    return labels
+
+
+def pane_counts(events: DataFrame, profiles: list) -> tuple[DataFrame, int, dict[str, str]]:
+    """Events counted per (ip, category, pane), the pane being the gcd of all slides.
+
+    Every window of every profile is a whole number of panes, so windows
+    can be built from these counts instead of from single events, with
+    map-side combining before the only event-level shuffle.
+    """
+    pane = 0
+    for p in profiles:
+        pane = math.gcd(pane, int(p.slide_s))
+    labels = _label_columns(profiles)
     t = F.col("unix_time")
+    counts = events.where(usable_time(t)).groupBy("ip", "category_id", floor_to(t, pane).alias("pane")).agg(
+        F.count(F.lit(1)).alias("n"),
+        *[F.count_if(label_match("type", label)).alias(col) for label, col in labels.items()],
+    )
+    return counts, pane, labels
+
+
+def profile_windows(counts: DataFrame, profiles: list, labels: dict[str, str]) -> DataFrame:
+    """Each pane count once per (profile, window) containing it, with its label counts."""
     entries = []
     for p in profiles:
-        base = floor_to(t, p.slide_s)
-        num = F.coalesce(label_match("type", p.numerator), F.lit(False))
-        den = F.coalesce(label_match("type", p.denominator), F.lit(False))
+        base = floor_to(F.col("pane"), p.slide_s)
+        num, den = F.col(labels[p.numerator.lower()]), F.col(labels[p.denominator.lower()])
         for i in range(p.window_s // p.slide_s):
             entries.append(F.struct(
                 F.lit(p.profile_id).cast("bigint").alias("profile_id"),
                 (base - F.lit(i * p.slide_s)).alias("utime_start"),
                 F.lit(p.window_s).cast("bigint").alias("window_s"),
-                num.alias("is_num"),
-                den.alias("is_den"),
+                num.alias("num"),
+                den.alias("den"),
             ))
-    usable = events.where(usable_time(t))
-    return usable.select("ip", "category_id", F.explode(F.array(*entries)).alias("w")).select("ip", "category_id", "w.*")
+    return counts.select("ip", "category_id", "n", F.explode(F.array(*entries)).alias("w")).select(
+        "ip", "category_id", "n", "w.*")
 
 
 def profile_features(events: DataFrame, profiles: list) -> DataFrame:
     """Per (profile, window, ip): cnt, uniq_cnt, numerator/denominator counts, ratio."""
-    windows = profile_windows(events, profiles)
+    counts, _, labels = pane_counts(events, profiles)
+    windows = profile_windows(counts, profiles, labels)
     agg = windows.groupBy("profile_id", "utime_start", "window_s", "ip").agg(
-        F.count(F.lit(1)).alias("cnt"),
+        F.sum("n").alias("cnt"),
         distinct_count("category_id", events.isStreaming).alias("uniq_cnt"),
-        F.count_if("is_num").alias("clicks"),
-        F.count_if("is_den").alias("views"),
+        F.sum("num").alias("clicks"),
+        F.sum("den").alias("views"),
     )
     return agg.select(
         "profile_id", "utime_start", (F.col("utime_start") + F.col("window_s")).alias("utime_end"), "ip",
