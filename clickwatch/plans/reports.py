@@ -172,8 +172,9 @@ def grid_frame(spark: SparkSession) -> DataFrame:
 def threshold_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups and addresses flagged under each of the 48 threshold combinations."""
     hits = grid_hits(standard_features(spark, data_dir))
+    # grid_hits has one row per (combination, ip), so counting non-null ips counts distinct ones.
     per_combo = hits.groupBy("max_events", "max_categories", "max_ratio").agg(
-        F.sum("groups").alias("flagged_groups"), F.count_distinct("ip").alias("flagged_ips")
+        F.sum("groups").alias("flagged_groups"), F.count("ip").alias("flagged_ips")
     )
     keys = ["max_events", "max_categories", "max_ratio"]
     return grid_frame(spark).join(per_combo, keys, "left").select(
