@@ -16,6 +16,7 @@ from clickwatch.functions.payload import parse_event_text
 from clickwatch.functions.timefuncs import event_time
 from clickwatch.plans.ingest import parse_outcome
 from clickwatch.sources.kafka import decoded_text
+from clickwatch.sources.tables import spread
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
@@ -38,7 +39,7 @@ class QuarantineIngest:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         raw = F.col(self.raw)
         text = decoded_text(raw) if self.decode_bytes else raw
-        parsed = batch.select(*self.keys, raw.alias("raw"), parse_event_text(text).alias("e"))
+        parsed = spread(batch).select(*self.keys, raw.alias("raw"), parse_event_text(text).alias("e"))
         parsed = parsed.withColumn("reason", parse_outcome(F.col("raw").isNull(), F.col("e")))
         parsed.persist()
         try:
