@@ -2,6 +2,6 @@
 modes, ingest to tables with quarantine, and fan-out copies."""
 
 from clickwatch.streaming.detection import MODES, alert_stream, start_detection
-from clickwatch.streaming.sinks import ConsoleSink, SnapshotSink, VersionedSink, fan_out
+from clickwatch.streaming.sinks import BlocklistSink, ConsoleSink, SnapshotSink, VersionedSink, fan_out
 
-__all__ = ["MODES", "ConsoleSink", "SnapshotSink", "VersionedSink", "alert_stream", "fan_out", "start_detection"]
+__all__ = ["MODES", "BlocklistSink", "ConsoleSink", "SnapshotSink", "VersionedSink", "alert_stream", "fan_out", "start_detection"]

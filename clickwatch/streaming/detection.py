@@ -28,6 +28,9 @@ MODES = ("complete", "append", "update")
 
 UPDATE_COLUMNS = ("utime_start", "utime_end", "ip", "cnt", "uniq_cnt", "ratio", "flagged")
 
+# Update-mode rows also carry the label counts, for sinks that keep them.
+UPDATE_ROW_COLUMNS = ("utime_start", "utime_end", "ip", "cnt", "uniq_cnt", "clicks", "views", "ratio", "flagged")
+
 
 def alert_stream(events: DataFrame, config: DetectorConfig = STANDARD, mode: str = "complete") -> DataFrame:
     """Streaming alerts of ``events`` (any DataFrame with the event columns)."""
@@ -39,7 +42,7 @@ def alert_stream(events: DataFrame, config: DetectorConfig = STANDARD, mode: str
         return alerts(features, config)
     growing = (F.col("cnt") > config.max_events) & (F.col("uniq_cnt") > config.max_categories)
     verdict = rule_ratio_passes(F.col("ratio"), config.max_ratio, config.flag_undefined_ratio)
-    return features.where(growing).select(*UPDATE_COLUMNS[:-1], verdict.alias("flagged"))
+    return features.where(growing).select(*UPDATE_ROW_COLUMNS[:-1], verdict.alias("flagged"))
 
 
 def start_detection(

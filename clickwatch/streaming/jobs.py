@@ -23,7 +23,7 @@ from clickwatch.sources.logs import parse_log_lines
 from clickwatch.sources.tables import stream_table
 from clickwatch.streaming.detection import UPDATE_COLUMNS, alert_stream, run_to_end, start_detection
 from clickwatch.streaming.ingest import QuarantineIngest, start_ingest
-from clickwatch.streaming.sinks import SnapshotSink, VersionedSink, fan_out
+from clickwatch.streaming.sinks import BlocklistSink, SnapshotSink, VersionedSink, fan_out
 from clickwatch.workspace import new_folder
 
 ALERT_TOPIC = "click-alerts"
@@ -82,6 +82,17 @@ def stream_update_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return sink.read(spark).select(*UPDATE_COLUMNS)
 
 
+def stream_blocklist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Update-mode detection feeding the blocklist sink; returns its current versions."""
+    from clickwatch.plans.blocklist import BLOCKLIST_COLUMNS, current_versions
+
+    folder = new_folder(spark, "stream_blocklist")
+    sink = BlocklistSink(f"{folder}/blocklist")
+    run_to_end(start_detection(stream_click_events(spark, data_dir), sink, f"{folder}/checkpoint", mode="update",
+                               available_now=True, query_name="stream_blocklist"))
+    return current_versions(sink.read(spark)).select(*BLOCKLIST_COLUMNS)
+
+
 def alert_records(updates: DataFrame, partitions: int = 1) -> DataFrame:
     """Topic records for update-mode rows: JSON value while flagged, a null value once withdrawn.
 
@@ -199,6 +210,10 @@ UPDATE_ALERTS_SQL = f"""
 SELECT utime_start, utime_end, ip, cnt, uniq_cnt, {RATIO_SQL} AS ratio, ({FLAGGED_SQL}) AS flagged
 FROM ({features_sql()}) f WHERE cnt > 59 AND uniq_cnt > 15"""
 
+STREAM_BLOCKLIST_SQL = f"""
+SELECT ip, utime_start, utime_end, 0::BIGINT AS batch_id, cnt, uniq_cnt, clicks, views
+FROM ({features_sql()}) f WHERE ip IS NOT NULL AND cnt > 59 AND uniq_cnt > 15"""
+
 FAN_OUT_COPIES_SQL = """
 SELECT 'topic' AS target, file_name, line_no, line FROM log_lines
 UNION ALL SELECT 'log' AS target, file_name, line_no, line FROM log_lines"""

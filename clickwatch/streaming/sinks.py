@@ -79,3 +79,27 @@ def fan_out(*targets: Callable[[DataFrame, int], None]) -> Callable[[DataFrame,
 
     write.durable = all(getattr(t, "durable", True) for t in targets)
     return write
+
+
+class BlocklistSink:
+    """Update-mode detector rows written as blocklist versions, one ``batch_id`` partition per batch.
+
+    Each row is a version of (ip, window) with its counts so far and the
+    write time; readers take the highest batch per key, and expiry follows
+    from the latest window end. Rows without an address are not blocked.
+    """
+
+    durable = True
+
+    def __init__(self, path: str):
+        self.path = path
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        rows = batch.where(F.col("ip").isNotNull()).select(
+            "ip", "utime_start", "utime_end", F.lit(batch_id).cast("bigint").alias("batch_id"), "cnt", "uniq_cnt",
+            "clicks", "views", F.current_timestamp().alias("written_at"),
+        )
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(self.path)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return spark.read.parquet(self.path)

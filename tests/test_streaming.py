@@ -80,3 +80,9 @@ def test_durable_sink_needs_checkpoint(spark, odd_dir):
 
     with pytest.raises(ValueError):
         start_detection(stream_click_events(spark, odd_dir), SnapshotSink("/nonexistent/never-written"))
+
+
+def test_stream_blocklist_holds_current_versions(spark, odd_dir):
+    got = sorted(r[:3] + r[4:8] for r in rows_of_spark(sj.stream_blocklist(spark, odd_dir)))
+    want = sorted(r[:3] + r[4:] for r in duck(odd_dir).execute(sj.STREAM_BLOCKLIST_SQL).fetchall())
+    assert got == want and got
