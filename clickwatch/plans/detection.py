@@ -23,7 +23,7 @@ from clickwatch.functions.timefuncs import usable_time
 from clickwatch.operators import features as feat
 from clickwatch.operators.ranking import rank_by, top_k
 from clickwatch.operators.rules import alert_order, alerts, flag_rules
-from clickwatch.sinks.tables import write_table
+from clickwatch.sinks.tables import write_version
 from clickwatch.sources.events import click_events, events_as_clicks as adapt_events
 from clickwatch.sources.tables import read_table
 from clickwatch.workspace import new_folder
@@ -85,12 +85,15 @@ def rule_click_view_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backfill_alerts(events: DataFrame, path: str, config: DetectorConfig = STANDARD) -> DataFrame:
-    """Write the detector's alerts over ``events`` as a table at ``path``, replacing it.
+    """Write the detector's alerts over ``events`` as the new content of the table at ``path``.
 
-    Rows are written in alert order (busiest, newest, ip). Returns the table.
+    Each run adds a version of the table (read the current one with
+    ``read_latest_version``), so a rerun replaces the content without
+    deleting earlier files. Rows are written in alert order (busiest,
+    newest, ip). Returns this run's version.
     """
     result = alerts(feat.window_features(events, config), config).orderBy(*alert_order())
-    return write_table(result, path)
+    return write_version(result, path)
 
 
 def batch_backfill_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from clickwatch.functions.payload import event_json, parse_events
 from clickwatch.functions.timefuncs import usable_time
+from clickwatch.sinks.tables import new_version
 from clickwatch.sinks.topics import partition_for
 from clickwatch.sources.events import EVENT_SCHEMA, as_events, click_events
 from clickwatch.sources.kafka import decode_records, decoded_text
@@ -163,11 +164,16 @@ def topic_sink_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_json_log(events: DataFrame, folder: str) -> DataFrame:
-    """Write events as JSON Lines (replacing ``folder``) and read them back with the fixed schema."""
+    """Write events as a JSON Lines log and read them back with the fixed schema.
+
+    Each export is a new ``version=...`` folder under ``folder``, the latest
+    one replacing earlier exports for readers; nothing is deleted.
+    """
+    target = new_version(folder)
     events.select(F.col("unix_time"), F.col("category_id"), F.col("ip"), F.col("type")).write.mode(
-        "overwrite"
-    ).option("ignoreNullFields", "true").json(folder)
-    return as_events(events.sparkSession.read.schema(EVENT_SCHEMA).json(folder))
+        "errorifexists"
+    ).option("ignoreNullFields", "true").json(target)
+    return as_events(events.sparkSession.read.schema(EVENT_SCHEMA).json(target))
 
 
 def json_log_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -200,7 +206,7 @@ def log_relay_to_topic(spark: SparkSession, data_dir: str, brokers: str | None =
     if brokers:
         publish(records.select("value", "partition"), brokers, CLICK_TOPIC, acks="1")
     folder = new_folder(spark, "log_relay")
-    records.select("file_name", "line_no", F.decode("value", "UTF-8").alias("line")).write.mode("overwrite").parquet(
+    records.select("file_name", "line_no", F.decode("value", "UTF-8").alias("line")).write.mode("errorifexists").parquet(
         f"{folder}/log_copy"
     )
     return records.select("file_name", "line_no", "topic", "value")

@@ -89,7 +89,7 @@ def train_bot_classifier(features: DataFrame, labels: DataFrame, model_path: str
     scaler = StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True)
     model = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=200)
     fitted = Pipeline(stages=[assembler, scaler, model]).fit(labelled.where(~F.col("held_out")))
-    fitted.write().overwrite().save(model_path)
+    fitted.write().save(model_path)
     held = fitted.transform(labelled.where(F.col("held_out")))
     classes = held.agg(F.count_if(F.col("label") == 1).alias("bots"), F.count_if(F.col("label") == 0).alias("humans")).first()
     auc = None
@@ -114,7 +114,7 @@ def bot_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = latest_labels(read_table(spark, data_dir, "ip_labels"))
     folder = new_folder(spark, "bot_classifier")
     scores, auc = train_bot_classifier(features, labels, f"{folder}/model")
-    spark.createDataFrame([(json.dumps({"held_out_roc_auc": auc}),)], "value string").write.mode("overwrite").text(
+    spark.createDataFrame([(json.dumps({"held_out_roc_auc": auc}),)], "value string").write.text(
         f"{folder}/metrics"
     )
     return scores

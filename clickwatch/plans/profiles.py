@@ -140,8 +140,7 @@ def run_profiles(events: DataFrame, profiles: DataFrame, rejects_path: str | Non
     """(features flagged per valid profile, profiles with their checks); rejects written aside."""
     rows, checked = _valid_profiles(profiles)
     if rejects_path:
-        checked.where(~F.col("valid")).select("profile_id", "profile_name", "failed_check").write.mode(
-            "overwrite").parquet(rejects_path)
+        checked.where(~F.col("valid")).select("profile_id", "profile_name", "failed_check").write.parquet(rejects_path)
     if not rows:
         empty = events.sparkSession.createDataFrame([], "profile_id bigint, utime_start bigint, utime_end bigint, "
                                                         "ip string, cnt bigint, uniq_cnt int, ratio double, flagged boolean")

@@ -1,27 +1,53 @@
-"""Table writes that replace their target and return the written table."""
+"""Table writes that never delete what is already at their target.
+
+One-shot outputs go to a path that must not exist yet. A table that each
+run replaces is kept as versions: every run writes a new ``version=...``
+folder under the table path and readers take the latest one, so a rerun
+replaces the table's content without removing the earlier run's files.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import time
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by: tuple[str, ...] = ()) -> DataFrame:
-    """Write ``df`` as Parquet at ``path`` (replacing it) and return the table read back."""
-    writer = df.write.mode(mode)
+def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
+    """Write ``df`` as Parquet at a new ``path`` and return the table read back."""
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
+def new_version(path: str) -> str:
+    """A fresh version folder under ``path``; versions sort by creation time."""
+    return f"{path.rstrip('/')}/version={int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+
+
+def write_version(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as the newest version of the table at ``path``; return that version."""
+    return write_table(df, new_version(path))
+
+
+def read_latest_version(spark: SparkSession, path: str) -> DataFrame:
+    """The newest version of a versioned table (without the version column)."""
+    versions = spark.read.parquet(path)
+    latest = versions.agg(F.max("version")).scalar()
+    return versions.where(F.col("version") == latest).drop("version")
+
+
 def write_with_quarantine(df: DataFrame, folder: str, reason_col: str) -> DataFrame:
-    """One pass writes accepted rows to ``folder/main`` and rejects to ``folder/quarantine``.
+    """One pass writes accepted rows to ``folder/output=main`` and rejects to ``folder/output=quarantine``.
 
     Rows go to the quarantine output when ``reason_col`` is not null. The
     split is a partition column of a single write, so the input is read once.
     Returns both outputs together, with their reasons.
     """
     target = F.when(F.col(reason_col).isNull(), F.lit("main")).otherwise(F.lit("quarantine"))
-    df.withColumn("output", target).write.mode("overwrite").partitionBy("output").parquet(folder)
+    df.withColumn("output", target).write.mode("errorifexists").partitionBy("output").parquet(folder)
     return df.sparkSession.read.parquet(folder).select(*df.columns)

@@ -2,9 +2,8 @@
 
 A micro-batch can be written again after a failure, so every sink here
 makes the write for batch ``b`` replace exactly what batch ``b`` wrote
-before: a complete-mode snapshot is overwritten whole; update-mode rows and
-fan-out copies land in their own ``batch_id`` partition with dynamic
-partition overwrite.
+before and nothing else: rows land in their own ``batch_id`` partition
+with dynamic partition overwrite, and readers resolve the current state.
 """
 
 from __future__ import annotations
@@ -18,7 +17,13 @@ from clickwatch.operators.latest import latest_by
 
 
 class SnapshotSink:
-    """Complete mode: each trigger's whole result replaces the table."""
+    """Complete mode: each trigger's whole result, kept per batch id; readers see the latest.
+
+    A batch's rows land in its own ``batch_id`` partition, then a one-row
+    commit marker is written; the reader takes the rows of the highest
+    committed batch, so a result that became empty reads as empty. Earlier
+    snapshots stay in place for audit and are expired by table retention.
+    """
 
     durable = True
 
@@ -26,10 +31,20 @@ class SnapshotSink:
         self.path = path
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(self.path)
+        _write_batch(batch, f"{self.path}/rows", batch_id)
+        marker = batch.sparkSession.range(1).select(F.lit(batch_id).cast("bigint").alias("committed"))
+        _write_batch(marker, f"{self.path}/commits", batch_id)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.path)
+        latest = spark.read.parquet(f"{self.path}/commits").agg(F.max("committed")).scalar()
+        rows = spark.read.parquet(f"{self.path}/rows")
+        return rows.where(F.col("batch_id") == latest).drop("batch_id")
+
+
+def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    """Write ``df`` as batch ``batch_id`` of ``path``, replacing only that batch's earlier output."""
+    out = df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path)
 
 
 class VersionedSink:
@@ -42,8 +57,7 @@ class VersionedSink:
         self.keys = list(keys)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        out = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(self.path)
+        _write_batch(batch, self.path, batch_id)
 
     def read(self, spark: SparkSession) -> DataFrame:
         rows = spark.read.parquet(self.path)
@@ -96,10 +110,10 @@ class BlocklistSink:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         rows = batch.where(F.col("ip").isNotNull()).select(
-            "ip", "utime_start", "utime_end", F.lit(batch_id).cast("bigint").alias("batch_id"), "cnt", "uniq_cnt",
-            "clicks", "views", F.current_timestamp().alias("written_at"),
+            "ip", "utime_start", "utime_end", "cnt", "uniq_cnt", "clicks", "views",
+            F.current_timestamp().alias("written_at"),
         )
-        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(self.path)
+        _write_batch(rows, self.path, batch_id)
 
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.read.parquet(self.path)
