@@ -36,10 +36,10 @@ def click_events(spark: SparkSession, data_dir: str, spread_rows: bool = True) -
 
 
 def stream_click_events(
-    spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None
+    spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None, spread_rows: bool = True
 ) -> DataFrame:
-    """``click_events`` read as a stream."""
-    return as_events(stream_table(spark, data_dir, "click_events", max_files_per_trigger))
+    """``click_events`` read as a stream (spread when its files give too few splits)."""
+    return as_events(stream_table(spark, data_dir, "click_events", max_files_per_trigger, spread_rows))
 
 
 def read_json_events(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:

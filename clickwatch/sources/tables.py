@@ -37,11 +37,20 @@ def spread(df: DataFrame) -> DataFrame:
 
 
 def stream_table(
-    spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None
+    spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None,
+    spread_rows: bool = False,
 ) -> DataFrame:
-    """The same table read as a stream: each new file of the folder once."""
-    schema = spark.read.parquet(table_path(data_dir, name)).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    """The same table read as a stream: each new file of the folder once.
+
+    With ``spread_rows``, when the files present now give fewer scan tasks
+    than the session has cores (large single-split files), each micro-batch
+    is spread by a hash of all columns before the work that follows.
+    """
+    current = spark.read.parquet(table_path(data_dir, name))
+    reader = spark.readStream.schema(current.schema).option("pathGlobFilter", f"{name}.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(data_dir)
+    stream = reader.parquet(data_dir)
+    if spread_rows and spread(current) is not current:
+        return stream.repartition(spark.sparkContext.defaultParallelism, *stream.columns)
+    return stream

@@ -44,14 +44,14 @@ def stream_complete_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def file_stream_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complete-mode alerts from the request log lines, parsed with the fixed schema."""
-    lines = stream_table(spark, data_dir, "log_lines")
+    lines = stream_table(spark, data_dir, "log_lines", spread_rows=True)
     events = as_events(parse_log_lines(lines, keep=()))
     return _complete_run(spark, events, "file_stream")
 
 
 def kafka_stream_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complete-mode alerts from topic records, value decoded and parsed."""
-    records = stream_table(spark, data_dir, "kafka_records")
+    records = stream_table(spark, data_dir, "kafka_records", spread_rows=True)
     events = as_events(decode_records(records, keep=()))
     return _complete_run(spark, events, "kafka_stream")
 
