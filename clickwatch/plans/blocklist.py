@@ -17,6 +17,7 @@ from clickwatch.functions.labels import safe_ratio
 from clickwatch.operators.latest import latest_by
 from clickwatch.operators.rules import flagged_condition
 from clickwatch.plans.detection import features_sql
+from clickwatch.sinks.batches import BatchTable
 from clickwatch.plans.detection import window_features as standard_features
 from clickwatch.sources.tables import read_table
 from clickwatch.workspace import new_folder
@@ -98,24 +99,24 @@ def active_blocklist(spark: SparkSession, data_dir: str) -> DataFrame:
     return active_at_minutes(entries, STANDARD.ttl_s, SPAN_START, SPAN_END)
 
 
-def upsert_alerts(new_rows: DataFrame, history: DataFrame, sink: str) -> DataFrame:
-    """Write ``new_rows`` (one batch_id) into the sink and return the merged current versions.
+def upsert_alerts(rows: DataFrame, batch_id: int, history: DataFrame, sink: str) -> DataFrame:
+    """Write ``rows`` as batch ``batch_id`` of the blocklist sink; return the merged current versions.
 
-    The batch lands in its own ``batch_id`` partition with dynamic partition
-    overwrite, so repeating the same batch replaces only its own output.
+    The batch replaces only its own earlier output, so repeating the same
+    batch changes nothing; ``history`` holds versions written before.
     """
-    new_rows.select(*BLOCKLIST_COLUMNS).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-        .partitionBy("batch_id").parquet(sink)
-    written = new_rows.sparkSession.read.parquet(sink).select(*BLOCKLIST_COLUMNS)
+    table = BatchTable(sink)
+    table.write(rows.select(*[c for c in BLOCKLIST_COLUMNS if c != "batch_id"]), batch_id)
+    written = table.rows(rows.sparkSession).select(*BLOCKLIST_COLUMNS)
     return current_versions(history.select(*BLOCKLIST_COLUMNS).unionByName(written))
 
 
-def new_blocklist_rows(features: DataFrame, batch_id) -> DataFrame:
+def new_blocklist_rows(features: DataFrame) -> DataFrame:
     """This run's alerts as blocklist rows: non-null ip, counts so far, write time."""
     flagged = features.where(flagged_condition(STANDARD) & F.col("ip").isNotNull())
     return flagged.select(
-        "ip", "utime_start", "utime_end", F.lit(batch_id).cast("bigint").alias("batch_id"), "cnt", "uniq_cnt",
-        "clicks", "views", F.current_timestamp().alias("written_at"),
+        "ip", "utime_start", "utime_end", "cnt", "uniq_cnt", "clicks", "views",
+        F.current_timestamp().alias("written_at"),
     )
 
 
@@ -124,8 +125,8 @@ def blocklist_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     history = read_table(spark, data_dir, "blocklist_entries")
     next_batch = history.agg(F.max("batch_id")).first()[0]
     next_batch = 0 if next_batch is None else next_batch + 1
-    rows = new_blocklist_rows(standard_features(spark, data_dir), next_batch)
-    return upsert_alerts(rows, history, new_folder(spark, "blocklist"))
+    rows = new_blocklist_rows(standard_features(spark, data_dir))
+    return upsert_alerts(rows, next_batch, history, new_folder(spark, "blocklist"))
 
 
 BLOCKLIST_LATEST_SQL = """

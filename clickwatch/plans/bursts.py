@@ -76,12 +76,15 @@ def alert_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SESSION_BURSTS_SQL = f"""
 WITH s AS (SELECT ip, unix_time AS t, type, category_id FROM click_events WHERE unix_time BETWEEN 0 AND {MAX_EPOCH_S}),
-f AS (SELECT *, CASE WHEN t - lag(t) OVER (PARTITION BY ip ORDER BY t) <= {BURST_GAP_S} THEN 0 ELSE 1 END AS new FROM s),
-g AS (SELECT *, sum(new) OVER (PARTITION BY ip ORDER BY t ROWS UNBOUNDED PRECEDING) AS burst FROM f)
-SELECT ip, min(t) AS burst_start, max(t) AS burst_end, max(t) - min(t) AS duration_s, count(*) AS events,
-       CAST(count(DISTINCT category_id) AS INTEGER) AS categories,
-       count(*) FILTER (WHERE lower(type) = 'click') AS clicks, count(*) FILTER (WHERE lower(type) = 'view') AS views
-FROM g GROUP BY ip, burst"""
+d AS (SELECT DISTINCT ip, t FROM s),
+f AS (SELECT ip, t, CASE WHEN t - lag(t) OVER (PARTITION BY ip ORDER BY t) <= {BURST_GAP_S} THEN 0 ELSE 1 END AS new
+      FROM d),
+g AS (SELECT ip, t, sum(new) OVER (PARTITION BY ip ORDER BY t ROWS UNBOUNDED PRECEDING) AS burst FROM f)
+SELECT s.ip, min(s.t) AS burst_start, max(s.t) AS burst_end, max(s.t) - min(s.t) AS duration_s, count(*) AS events,
+       CAST(count(DISTINCT s.category_id) AS INTEGER) AS categories,
+       count(*) FILTER (WHERE lower(s.type) = 'click') AS clicks, count(*) FILTER (WHERE lower(s.type) = 'view') AS views
+FROM s JOIN g ON s.ip IS NOT DISTINCT FROM g.ip AND s.t = g.t
+GROUP BY s.ip, g.burst"""
 
 ALERT_EVIDENCE_SQL = f"""
 WITH a AS ({ALERTS_SQL}),

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickwatch.sinks.batches import BatchTable
+
 
 def partition_for(key: Column, partitions: int) -> Column:
     """Stable topic partition of a key, so all records of one key stay in order."""
@@ -29,17 +31,17 @@ def publish(records: DataFrame, brokers: str, topic: str | None = None, acks: st
 
 
 class FolderTopic:
-    """A topic kept as Parquet files, one partition folder per micro-batch."""
+    """A topic kept as Parquet files, one batch of records per micro-batch."""
 
     def __init__(self, folder: str):
-        self.folder = folder
+        self.table = BatchTable(folder)
 
     def write(self, records: DataFrame, batch_id: int) -> None:
-        out = records.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(self.folder)
+        self.table.write(records, batch_id)
 
     def read(self, spark) -> DataFrame:
-        return spark.read.parquet(self.folder)
+        """Every committed record, with the ``batch_id`` that wrote it."""
+        return self.table.rows(spark)
 
 
 class KafkaTopic:

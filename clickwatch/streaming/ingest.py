@@ -2,8 +2,8 @@
 
 Each micro-batch is parsed once; accepted events go to the event table and
 rejected input, with its raw text and a reason, to a quarantine table.
-Both land under the batch id with dynamic partition overwrite, and the
-checkpoint records which input each batch covered, so after any number of
+Both are batch tables (a replayed batch replaces only its own rows), and
+the checkpoint records which input each batch covered, so after any number of
 stops, restarts and replays every input row is in exactly one output once.
 """
 
@@ -15,23 +15,19 @@ from pyspark.sql import functions as F
 from clickwatch.functions.payload import parse_event_text
 from clickwatch.functions.timefuncs import event_time
 from clickwatch.plans.ingest import parse_outcome
+from clickwatch.sinks.batches import BatchTable
 from clickwatch.sources.kafka import decoded_text
 from clickwatch.sources.tables import spread
 
 
-def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    out = df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-    out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path)
-
-
 class QuarantineIngest:
     """Micro-batch writer splitting parsed input into accepted and quarantined rows."""
 
     durable = True
 
     def __init__(self, table: str, quarantine: str, keys: tuple[str, ...], raw: str, decode_bytes: bool = False):
-        self.table = table
-        self.quarantine = quarantine
+        self.table = BatchTable(table)
+        self.quarantine = BatchTable(quarantine)
         self.keys = keys
         self.raw = raw
         self.decode_bytes = decode_bytes
@@ -48,16 +44,16 @@ class QuarantineIngest:
                 event_time(F.col("e.unix_time")).alias("event_time"),
             )
             rejected = parsed.where(F.col("reason") != "ok").select(*self.keys, "raw", "reason")
-            _write_batch(accepted, self.table, batch_id)
-            _write_batch(rejected, self.quarantine, batch_id)
+            self.table.write(accepted, batch_id)
+            self.quarantine.write(rejected, batch_id)
         finally:
             parsed.unpersist()
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.table).drop("batch_id")
+        return self.table.rows(spark).drop("batch_id")
 
     def read_quarantine(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.quarantine).drop("batch_id")
+        return self.quarantine.rows(spark).drop("batch_id")
 
 
 def start_ingest(stream: DataFrame, writer: QuarantineIngest, checkpoint: str, available_now: bool = False,

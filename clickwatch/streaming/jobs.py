@@ -28,6 +28,13 @@ from clickwatch.workspace import new_folder
 
 ALERT_TOPIC = "click-alerts"
 
+# Columns of an alert row as the file sink stores them; given when reading so
+# that a folder holding no alerts yet still reads as an empty table.
+ALERT_SCHEMA = (
+    "window_end timestamp, window_start timestamp, ip string, uniq_cnt int, cnt bigint, ratio double, "
+    "utime_end bigint, utime_start bigint"
+)
+
 
 def _complete_run(spark: SparkSession, events: DataFrame, purpose: str) -> DataFrame:
     folder = new_folder(spark, purpose)
@@ -60,7 +67,7 @@ def append_alerts_to_folder(spark: SparkSession, events: DataFrame, folder: str)
     """Append-mode alerts into a Parquet folder; readers see committed files only."""
     run_to_end(start_detection(events, f"{folder}/alerts", f"{folder}/checkpoint", mode="append",
                                available_now=True, query_name="append_alerts"))
-    return spark.read.parquet(f"{folder}/alerts").select(*ALERT_COLUMNS)
+    return spark.read.schema(ALERT_SCHEMA).parquet(f"{folder}/alerts").select(*ALERT_COLUMNS)
 
 
 def stream_append_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

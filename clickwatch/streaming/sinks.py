@@ -1,9 +1,9 @@
 """Micro-batch sinks that survive restarts and replayed batches.
 
-A micro-batch can be written again after a failure, so every sink here
-makes the write for batch ``b`` replace exactly what batch ``b`` wrote
-before and nothing else: rows land in their own ``batch_id`` partition
-with dynamic partition overwrite, and readers resolve the current state.
+A micro-batch can be written again after a failure, so every durable sink
+here writes through a ``BatchTable``: batch ``b`` replaces exactly what
+batch ``b`` wrote before and nothing else, and readers resolve the current
+state from committed batches.
 """
 
 from __future__ import annotations
@@ -14,37 +14,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickwatch.operators.latest import latest_by
+from clickwatch.sinks.batches import BatchTable
 
 
 class SnapshotSink:
-    """Complete mode: each trigger's whole result, kept per batch id; readers see the latest.
+    """Complete mode: each trigger's whole result as one batch; readers see the latest.
 
-    A batch's rows land in its own ``batch_id`` partition, then a one-row
-    commit marker is written; the reader takes the rows of the highest
-    committed batch, so a result that became empty reads as empty. Earlier
-    snapshots stay in place for audit and are expired by table retention.
+    Earlier snapshots stay in place for audit and are expired by table
+    retention; a result that became empty reads as empty.
     """
 
     durable = True
 
     def __init__(self, path: str):
-        self.path = path
+        self.table = BatchTable(path)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch, f"{self.path}/rows", batch_id)
-        marker = batch.sparkSession.range(1).select(F.lit(batch_id).cast("bigint").alias("committed"))
-        _write_batch(marker, f"{self.path}/commits", batch_id)
+        self.table.write(batch, batch_id)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        latest = spark.read.parquet(f"{self.path}/commits").agg(F.max("committed")).scalar()
-        rows = spark.read.parquet(f"{self.path}/rows")
-        return rows.where(F.col("batch_id") == latest).drop("batch_id")
-
-
-def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write ``df`` as batch ``batch_id`` of ``path``, replacing only that batch's earlier output."""
-    out = df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-    out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path)
+        return self.table.latest_rows(spark)
 
 
 class VersionedSink:
@@ -53,18 +42,43 @@ class VersionedSink:
     durable = True
 
     def __init__(self, path: str, keys: Sequence[str]):
-        self.path = path
+        self.table = BatchTable(path)
         self.keys = list(keys)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch, self.path, batch_id)
+        self.table.write(batch, batch_id)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        rows = spark.read.parquet(self.path)
+        rows = self.table.rows(spark)
         columns = [c for c in rows.columns if c not in self.keys and c != "batch_id"]
         return latest_by(rows, self.keys, F.col("batch_id"), columns)
 
 
+class BlocklistSink:
+    """Update-mode detector rows written as blocklist versions, one batch id per micro-batch.
+
+    Each row is a version of (ip, window) with its counts so far and the
+    write time; readers take the highest batch per key, and expiry follows
+    from the latest window end. Rows without an address are not blocked.
+    """
+
+    durable = True
+
+    def __init__(self, path: str):
+        self.table = BatchTable(path)
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        rows = batch.where(F.col("ip").isNotNull()).select(
+            "ip", "utime_start", "utime_end", "cnt", "uniq_cnt", "clicks", "views",
+            F.current_timestamp().alias("written_at"),
+        )
+        self.table.write(rows, batch_id)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """All committed versions, with their ``batch_id``."""
+        return self.table.rows(spark)
+
+
 class ConsoleSink:
     """Print each trigger's rows, cells untruncated, optionally ordered."""
 
@@ -93,27 +107,3 @@ def fan_out(*targets: Callable[[DataFrame, int], None]) -> Callable[[DataFrame,
 
     write.durable = all(getattr(t, "durable", True) for t in targets)
     return write
-
-
-class BlocklistSink:
-    """Update-mode detector rows written as blocklist versions, one ``batch_id`` partition per batch.
-
-    Each row is a version of (ip, window) with its counts so far and the
-    write time; readers take the highest batch per key, and expiry follows
-    from the latest window end. Rows without an address are not blocked.
-    """
-
-    durable = True
-
-    def __init__(self, path: str):
-        self.path = path
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        rows = batch.where(F.col("ip").isNotNull()).select(
-            "ip", "utime_start", "utime_end", "cnt", "uniq_cnt", "clicks", "views",
-            F.current_timestamp().alias("written_at"),
-        )
-        _write_batch(rows, self.path, batch_id)
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.path)

@@ -35,7 +35,7 @@ def test_upsert_merges_and_replays_idempotently(spark, odd_dir):
     import tempfile
     sink = tempfile.mkdtemp(prefix="blocklist-") + "/sink"
     history = read_table(spark, odd_dir, "blocklist_entries")
-    rows = b.new_blocklist_rows(window_features(spark, odd_dir), 10_000)
-    once = sorted(r[:8] for r in rows_of_spark(b.upsert_alerts(rows, history, sink)))
-    twice = sorted(r[:8] for r in rows_of_spark(b.upsert_alerts(rows, history, sink)))
+    rows = b.new_blocklist_rows(window_features(spark, odd_dir))
+    once = sorted(r[:8] for r in rows_of_spark(b.upsert_alerts(rows, 10_000, history, sink)))
+    twice = sorted(r[:8] for r in rows_of_spark(b.upsert_alerts(rows, 10_000, history, sink)))
     assert once == twice
