@@ -111,3 +111,39 @@ def watermark_metrics(query: StreamingQuery) -> list[dict]:
             "watermark": (p.get("eventTime") or {}).get("watermark"),
         })
     return out
+
+
+def start_file_job(spark, folder: str, sink="console", checkpoint: str | None = None,
+                   config: DetectorConfig = STANDARD, mode: str = "complete", available_now: bool = False,
+                   await_termination: bool = False) -> StreamingQuery:
+    """The file job: JSON Lines files moved into ``folder`` -> detector -> sink.
+
+    Each new file is read once with the fixed event schema; by default the
+    whole result is printed every ``config.trigger_s`` seconds, cells
+    untruncated, as query ``stream1``, with both schemas shown at start.
+    """
+    from clickwatch.sources.events import read_json_events
+
+    events = read_json_events(spark, folder, streaming=True)
+    query = start_detection(events, sink, checkpoint, config, mode, available_now, "stream1", show_schemas=True)
+    if await_termination:
+        query.awaitTermination()
+    return query
+
+
+def start_kafka_job(spark, brokers: str, topics: str = "clickstream", starting_offsets: str = "latest",
+                    sink="console", checkpoint: str | None = None, config: DetectorConfig = STANDARD,
+                    mode: str = "complete", await_termination: bool = False) -> StreamingQuery:
+    """The topic job: subscribe -> decode each value -> detector -> sink.
+
+    Needs the Spark Kafka connector. ``starting_offsets`` applies to the
+    first start only; afterwards the checkpoint decides where to resume.
+    """
+    from clickwatch.sources.events import as_events
+    from clickwatch.sources.kafka import decode_records, read_kafka
+
+    events = as_events(decode_records(read_kafka(spark, brokers, topics, starting_offsets), keep=()))
+    query = start_detection(events, sink, checkpoint, config, mode, False, "stream1", show_schemas=True)
+    if await_termination:
+        query.awaitTermination()
+    return query

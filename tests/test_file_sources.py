@@ -45,3 +45,15 @@ def test_console_sink_runs(spark, small_dir):
                             show_schemas=True)
     run_to_end(query)
     assert query.lastProgress["numInputRows"] == events.count()
+
+
+def test_file_job_wires_json_folder_detector_and_sink(spark, odd_dir, tmp_path):
+    from clickwatch.streaming import start_file_job
+
+    folder = str(tmp_path / "json")
+    export_json_log(click_events(spark, odd_dir), folder)
+    sink = SnapshotSink(str(tmp_path / "alerts"))
+    query = start_file_job(spark, f"{folder}/*", sink, str(tmp_path / "cp"), available_now=True)
+    assert query.name == "stream1"
+    run_to_end(query)
+    assert_same_rows(sink.read(spark), duck(odd_dir), ALERTS_SQL)
