@@ -23,6 +23,7 @@ from clickwatch.config import STANDARD, DetectorConfig
 from clickwatch.functions.labels import rule_ratio_passes
 from clickwatch.operators.features import window_features, with_event_time
 from clickwatch.operators.rules import alert_order, alerts
+from clickwatch.workspace import new_folder
 
 MODES = ("complete", "append", "update")
 
@@ -69,6 +70,9 @@ def start_detection(
     durable = sink != "console" and getattr(sink, "durable", True)
     if durable and not checkpoint:
         raise ValueError("a durable sink needs a checkpoint folder to resume without loss or repeats")
+    if not checkpoint:
+        # Keep even a console query's progress on shared storage, not the driver's local disk.
+        checkpoint = new_folder(events.sparkSession, f"checkpoint-{query_name}")
     if show_schemas:
         events.printSchema()
         result.printSchema()
@@ -79,8 +83,7 @@ def start_detection(
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{config.trigger_s} seconds")
-    if checkpoint:
-        writer = writer.option("checkpointLocation", checkpoint)
+    writer = writer.option("checkpointLocation", checkpoint)
     if sink == "console":
         return writer.format("console").option("truncate", False).option("numRows", console_rows).start()
     if isinstance(sink, str):
