@@ -158,9 +158,14 @@ def event_records(events: DataFrame, topic: str = CLICK_TOPIC) -> DataFrame:
     return events.select(F.lit(topic).alias("topic"), event_json().alias("value"))
 
 
-def topic_sink_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every stored event serialised as a click-topic record."""
-    return event_records(click_events(spark, data_dir))
+def topic_sink_records(spark: SparkSession, data_dir: str, brokers: str | None = None) -> DataFrame:
+    """Every stored event serialised as a click-topic record (published when ``brokers`` is given)."""
+    records = event_records(click_events(spark, data_dir, spread_rows=False))
+    if brokers:
+        from clickwatch.sinks.topics import publish
+
+        publish(records.select("value"), brokers, CLICK_TOPIC, acks="1")
+    return records
 
 
 def export_json_log(events: DataFrame, folder: str) -> DataFrame:

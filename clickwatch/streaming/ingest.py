@@ -10,6 +10,7 @@ stops, restarts and replays every input row is in exactly one output once.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 
 from clickwatch.functions.payload import parse_event_text
@@ -66,3 +67,19 @@ def start_ingest(stream: DataFrame, writer: QuarantineIngest, checkpoint: str, a
         w = w.queryName(query_name)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=f"{trigger_s} seconds")
     return w.start()
+
+
+def start_topic_ingest(spark: SparkSession, brokers: str, table: str, quarantine: str, checkpoint: str,
+                       topics: str = "clickstream", starting_offsets: str = "earliest",
+                       trigger_s: int = 60) -> StreamingQuery:
+    """Subscribe from an explicit starting offset and ingest records into an event table.
+
+    Accepted records are keyed by (partition, offset); rejects keep their
+    raw value and a reason. After the first start the checkpoint, not
+    ``starting_offsets``, decides where to resume. Needs the Kafka connector.
+    """
+    from clickwatch.sources.kafka import read_kafka
+
+    writer = QuarantineIngest(table, quarantine, ("partition", "offset", "timestamp"), "value", decode_bytes=True)
+    return start_ingest(read_kafka(spark, brokers, topics, starting_offsets), writer, checkpoint,
+                        trigger_s=trigger_s, query_name="topic_ingest")
