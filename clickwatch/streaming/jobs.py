@@ -63,21 +63,24 @@ def kafka_stream_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _complete_run(spark, events, "kafka_stream")
 
 
-def append_alerts_to_folder(spark: SparkSession, events: DataFrame, folder: str) -> DataFrame:
+def append_alerts_to_folder(spark: SparkSession, events: DataFrame, folder: str,
+                            query_name: str = "append_alerts") -> DataFrame:
     """Append-mode alerts into a Parquet folder; readers see committed files only."""
     run_to_end(start_detection(events, f"{folder}/alerts", f"{folder}/checkpoint", mode="append",
-                               available_now=True, query_name="append_alerts"))
+                               available_now=True, query_name=query_name))
     return spark.read.schema(ALERT_SCHEMA).parquet(f"{folder}/alerts").select(*ALERT_COLUMNS)
 
 
 def stream_append_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Closed-window alerts, each emitted once, with a 300 s watermark."""
-    return append_alerts_to_folder(spark, stream_click_events(spark, data_dir), new_folder(spark, "stream_append"))
+    return append_alerts_to_folder(spark, stream_click_events(spark, data_dir), new_folder(spark, "stream_append"),
+                                   "stream_append_alerts")
 
 
 def alerts_to_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Closed-window alerts archived as files, each alert written once."""
-    return append_alerts_to_folder(spark, stream_click_events(spark, data_dir), new_folder(spark, "alerts_to_files"))
+    return append_alerts_to_folder(spark, stream_click_events(spark, data_dir), new_folder(spark, "alerts_to_files"),
+                                   "alerts_to_files")
 
 
 def stream_update_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
