@@ -87,33 +87,41 @@ def log_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
                           framed.alias("framed"))
 
 
-def kafka_partition_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per topic partition: records, offset range and gaps, nulls, re-deliveries, broker time range.
+def redelivered_counts(records: DataFrame) -> DataFrame:
+    """Per (topic, partition): records whose non-null value equals an earlier record's value.
 
-    Two aggregation levels with no join: first per (partition, value), where
-    every copy but one of a repeated value is a re-delivery, then per
-    partition.
+    Values are grouped by (64-bit hash, length) first, so the shuffle carries
+    a few bytes per record instead of the payload; only records in a hash
+    group with more than one member are then compared byte for byte, which
+    keeps the count exact.
     """
-    records = read_table(spark, data_dir, "kafka_records", spread_rows=True)
-    per_value = records.groupBy("topic", "partition", "value").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.min("offset").alias("lo"),
-        F.max("offset").alias("hi"),
-        F.min("timestamp").alias("ts_lo"),
-        F.max("timestamp").alias("ts_hi"),
+    keyed = records.where(F.col("value").isNotNull()).select(
+        "topic", "partition", "value", F.xxhash64("value").alias("_h"), F.length("value").alias("_n")
+    )
+    shared = keyed.groupBy("topic", "partition", "_h", "_n").agg(F.count(F.lit(1)).alias("_c")).where(F.col("_c") > 1)
+    candidates = keyed.join(shared.drop("_c"), ["topic", "partition", "_h", "_n"], "left_semi")
+    copies = candidates.groupBy("topic", "partition", "value").agg(F.count(F.lit(1)).alias("_copies"))
+    return copies.groupBy("topic", "partition").agg(F.sum(F.col("_copies") - 1).alias("redelivered"))
+
+
+def kafka_partition_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per topic partition: records, offset range and gaps, nulls, re-deliveries, broker time range."""
+    records = read_table(spark, data_dir, "kafka_records")
+    stats = records.groupBy("topic", "partition").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.min("offset").alias("min_offset"),
+        F.max("offset").alias("max_offset"),
+        F.count_if(F.col("value").isNull()).alias("null_values"),
+        F.min("timestamp").alias("min_ts"),
+        F.max("timestamp").alias("max_ts"),
     )
-    is_null = F.col("value").isNull()
-    return per_value.groupBy("topic", "partition").agg(
-        F.sum("n").alias("records"),
-        F.min("lo").alias("min_offset"),
-        F.max("hi").alias("max_offset"),
-        F.coalesce(F.sum(F.when(is_null, F.col("n"))), F.lit(0)).alias("null_values"),
-        F.coalesce(F.sum(F.when(~is_null, F.col("n") - 1)), F.lit(0)).alias("redelivered"),
-        F.min("ts_lo").alias("min_ts"),
-        F.max("ts_hi").alias("max_ts"),
-    ).withColumn("missing_offsets", F.col("max_offset") - F.col("min_offset") + 1 - F.col("records")).select(
-        "topic", "partition", "records", "min_offset", "max_offset", "missing_offsets", "null_values",
-        "redelivered", "min_ts", "max_ts",
+    joined = stats.join(redelivered_counts(records), ["topic", "partition"], "left")
+    return joined.select(
+        "topic", "partition", "records", "min_offset", "max_offset",
+        (F.col("max_offset") - F.col("min_offset") + 1 - F.col("records")).alias("missing_offsets"),
+        "null_values",
+        F.coalesce(F.col("redelivered"), F.lit(0)).cast("bigint").alias("redelivered"),
+        "min_ts", "max_ts",
     )
 
 
