@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from clickwatch.config import STANDARD
 from clickwatch.functions.labels import safe_ratio
-from clickwatch.operators.latest import latest_by
 from clickwatch.operators.rules import flagged_condition
 from clickwatch.plans.detection import features_sql
 from clickwatch.sinks.batches import BatchTable
@@ -31,9 +30,18 @@ SPAN_END = 1772668800
 
 
 def current_versions(entries: DataFrame) -> DataFrame:
-    """The row with the highest batch_id per (ip, utime_start)."""
-    cols = [c for c in BLOCKLIST_COLUMNS if c not in ("ip", "utime_start")]
-    return latest_by(entries, ["ip", "utime_start"], F.col("batch_id"), cols)
+    """The row with the highest batch_id per (ip, utime_start).
+
+    A batch writes one row per key, and a replayed batch writes it again
+    identically, so taking each column at the highest batch_id separately
+    yields that one row. Every kept column is fixed-width, which lets Spark
+    aggregate by hashing instead of sorting.
+    """
+    cols = [c for c in BLOCKLIST_COLUMNS if c not in ("ip", "utime_start", "batch_id")]
+    latest = entries.groupBy("ip", "utime_start").agg(
+        F.max("batch_id").alias("batch_id"), *[F.max_by(c, "batch_id").alias(c) for c in cols]
+    )
+    return latest.select(*BLOCKLIST_COLUMNS)
 
 
 def blocklist_latest(spark: SparkSession, data_dir: str) -> DataFrame:
