@@ -51,7 +51,8 @@ class VersionedSink:
     def read(self, spark: SparkSession) -> DataFrame:
         rows = self.table.rows(spark)
         columns = [c for c in rows.columns if c not in self.keys and c != "batch_id"]
-        return latest_by(rows, self.keys, F.col("batch_id"), columns)
+        # Update mode emits a key at most once per batch, so ties on batch_id are the same row.
+        return latest_by(rows, self.keys, F.col("batch_id"), columns, ties_identical=True)
 
 
 class BlocklistSink:
