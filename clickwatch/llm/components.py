@@ -14,8 +14,8 @@ def components(links: DataFrame) -> DataFrame:
     ``links`` has columns ``a`` and ``b`` of any sortable type. Alternates
     "large star" and "small star" steps: every node points its larger, then
     its smaller neighbours to the smallest one it knows. The number of rounds
-    grows with the logarithm of the longest chain. Nodes without a link to
-    another node are left out.
+    grows with the logarithm of the longest chain. A root is its own root;
+    nodes without a link to another node are left out.
     """
     pairs = links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     pairs = stored(pairs, "links")
@@ -30,7 +30,8 @@ def components(links: DataFrame) -> DataFrame:
         small = large.join(known, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
         small = small.union(known.select("a", F.col("low").alias("b")))
         pairs = stored(small.where("a != b").distinct(), "links")
-    return pairs.select(F.col("a").alias("node"), F.col("b").alias("root"))
+    roots = pairs.select(F.col("b").alias("a"), "b").distinct()
+    return pairs.union(roots).select(F.col("a").alias("node"), F.col("b").alias("root"))
 
 
 def _fingerprint(pairs: DataFrame) -> tuple:

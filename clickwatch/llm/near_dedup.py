@@ -16,7 +16,7 @@ the size of the buckets, and no bucket is gathered in one task.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -49,7 +49,14 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
         ),
         "sketches",
     )
-    links = stored(_links(rows, sketch, similarity), "near-links")
+    place = F.min(F.struct("row_file", "row_at")).alias("at")
+
+    def texts_of(wanted: DataFrame) -> DataFrame:
+        first = sketch.join(wanted, "words", "left_semi").groupBy("words").agg(place).select("words", "at.*")
+        return first.join(rows, ["row_file", "row_at"]).select("words", F.col("text").cast("binary").alias("text"))
+
+    nodes = sketch.where("words IS NOT NULL").groupBy("words").agg(F.first("bands").alias("bands"))
+    links = stored(verified_links(nodes, texts_of, similarity), "near-links")
     roots = components(links)
     degree = links.select(F.explode(F.array("a", "b")).alias("words")).groupBy("words").agg(F.count("*").alias("n"))
     row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_file", "row_at")
@@ -72,28 +79,25 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     )
 
 
-def _links(rows: DataFrame, sketch: DataFrame, similarity: float) -> DataFrame:
-    """Verified links between different texts, as pairs (a, b) of word digests."""
-    nodes = sketch.where("words IS NOT NULL").groupBy("words").agg(F.first("bands").alias("bands"))
+def verified_links(nodes: DataFrame, texts_of: Callable[[DataFrame], DataFrame], similarity: float) -> DataFrame:
+    """Links (a, b) between different texts that share a band and are similar enough.
+
+    ``nodes`` has one row per distinct text: words (its digest) and bands.
+    ``texts_of`` turns a table of digests into (words, text), the text as
+    bytes.
+    """
     members = nodes.select("words", F.explode("bands").alias("bucket"))
     shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
-    members = members.join(shared, "bucket")
-    reach = members.groupBy("words").agg(F.sum("n").alias("reach"))
-    open_members = stored(members.select("bucket", "words").join(reach, "words"), "bucket-members")
-    texts = stored(
-        sketch.join(reach.select("words"), "words", "left_semi")
-        .groupBy("words").agg(F.min(F.struct("row_file", "row_at")).alias("at"))
-        .select("words", "at.*").join(rows.drop("doc_id"), ["row_file", "row_at"])
-        .select("words", F.col("text").cast("binary").alias("text")),
-        "candidate-texts",
-    )
+    members = stored(members.join(shared, "bucket"), "bucket-members")
+    reach = stored(members.groupBy("words").agg(F.sum("n").alias("reach")), "bucket-reach")
+    texts = stored(texts_of(reach.select("words")), "candidate-texts")
+    open_members = members.select("bucket", "words").join(reach, "words")
     found = None
     while True:
         hubs = open_members.groupBy("bucket").agg(F.max(F.struct("reach", "words")).alias("hub"))
-        tries = open_members.join(hubs, "bucket").where("words != hub.words").select("bucket", "words", F.col("hub.words").alias("hub"))
-        tries = stored(tries, "bucket-tries")
-        pairs = tries.select("words", "hub").distinct()
-        checked = stored(_similarities(pairs, texts), "compared-pairs")
+        tries = open_members.join(hubs, "bucket").where("words != hub.words")
+        tries = stored(tries.select("bucket", "words", F.col("hub.words").alias("hub")), "bucket-tries")
+        checked = stored(similarities(tries.select("words", "hub").distinct(), texts), "compared-pairs")
         new = checked.where(F.col("similarity") >= similarity).select(F.col("words").alias("a"), F.col("hub").alias("b"))
         found = new if found is None else found.union(new)
         if new.isEmpty():
@@ -102,7 +106,7 @@ def _links(rows: DataFrame, sketch: DataFrame, similarity: float) -> DataFrame:
         open_members = stored(rest.select("bucket", "words").join(reach, "words"), "bucket-members")
 
 
-def _similarities(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+def similarities(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """Exact weighted Jaccard similarity of each pair (words, hub)."""
     hub_texts = texts.select(F.col("words").alias("hub"), F.col("text").alias("hub_text"))
     return (

@@ -45,8 +45,8 @@ def _powers(base: int, n: int) -> np.ndarray:
     return have[:n]
 
 
-def _hash_buffer(data: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Hash and first byte of each word of one buffer."""
+def _hash_buffer(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, first byte and end of each word of one buffer."""
     raw = np.frombuffer(data, dtype=np.uint8)
     space = _IS_SPACE[raw]
     edge = np.flatnonzero(np.diff(np.concatenate(([True], space, [True])).astype(np.int8)))
@@ -54,7 +54,13 @@ def _hash_buffer(data: bytes) -> tuple[np.ndarray, np.ndarray]:
     sums = np.zeros(len(raw) + 1, dtype=np.uint64)
     np.cumsum(_BYTE_VALUE[raw] * _powers(_BASE, len(raw)), out=sums[1:])
     own = (sums[ends] - sums[starts]) * _powers(_BASE_INVERSE, len(raw) + 1)[starts]
-    return mix(own + (ends - starts).astype(np.uint64)), starts
+    return mix(own + (ends - starts).astype(np.uint64)), starts, ends
+
+
+def word_spans(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, first byte and end of each word of ``data``, hashed in buffers cut at white space."""
+    found = [(h, s + at, e + at) for at, part in _cut(data) for h, s, e in [_hash_buffer(part)]]
+    return tuple(np.concatenate(column) for column in zip(*found))
 
 
 def slices(texts: list[bytes | None], limit: int = BUFFER_BYTES) -> Iterator[slice]:
@@ -73,19 +79,14 @@ def word_hashes(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray, np.n
     """Hashes of all words in order, each word's first byte in its text, and text bounds.
 
     Words of text ``i`` are ``hashes[bounds[i]:bounds[i + 1]]``. A null text
-    has no words. Long texts are hashed in buffers cut at white space.
+    has no words.
     """
     hashes, starts, counts = [], [], np.zeros(len(texts) + 1, dtype=np.int64)
     for part in slices(texts):
         at, to = part.start, part.stop
         group = [(t or b"").lower() for t in texts[at:to]]
         offsets = np.concatenate(([0], np.cumsum([len(t) + 1 for t in group])))
-        found, first = [], []
-        for start, piece in _cut(b"\n".join(group)):
-            h, s = _hash_buffer(piece)
-            found.append(h)
-            first.append(s + start)
-        h, s = np.concatenate(found), np.concatenate(first)
+        h, s, _ = word_spans(b"\n".join(group))
         owner = np.searchsorted(offsets, s, side="right") - 1
         hashes.append(h)
         starts.append(s - offsets[owner])
@@ -106,6 +107,20 @@ def _cut(data: bytes) -> Iterator[tuple[int, bytes]]:
     yield at, data[at:]
 
 
+def run_hashes(hashes: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """A 128-bit number for each run of words ``first`` to ``last`` (exclusive), as two columns.
+
+    Equal runs of words have equal numbers wherever they lie.
+    """
+    columns = []
+    for base in (_BASE, _BASE_INVERSE):
+        inverse = pow(base, -1, 1 << 64)
+        sums = np.zeros(len(hashes) + 1, dtype=np.uint64)
+        np.cumsum(hashes * _powers(base, len(hashes)), out=sums[1:])
+        columns.append(mix((sums[last] - sums[first]) * _powers(inverse, len(hashes) + 1)[first] + (last - first).astype(np.uint64)))
+    return np.stack(columns, axis=1)
+
+
 def shingles(hashes: np.ndarray, bounds: np.ndarray, k: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
     """Hash and text number of every run of ``k`` words.
 
