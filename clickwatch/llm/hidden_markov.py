@@ -32,7 +32,8 @@ SHARED_CLASSES = 4_096
 COUNTED_WORDS = 100_000
 ITERATIONS = 5
 TRAINING_RUN = 512
-GROUP_WORDS = 1 << 20
+SCORED_WORDS, TRAINED_WORDS = 1 << 20, 1 << 18
+COUNTED_AT_ONCE = 300_000
 END = b""
 
 
@@ -65,11 +66,14 @@ def learn_words(texts: DataFrame) -> tuple[DataFrame, Vocabulary]:
     """Counts of all training words (word, c), and the vocabulary made from them."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        seen: Counter = Counter()
         for batch in batches:
-            seen = Counter()
             for text in batch["text"]:
                 seen.update(tokens(text))
-            yield pd.DataFrame({"word": list(seen), "c": list(seen.values())})
+                if len(seen) > COUNTED_AT_ONCE:
+                    yield pd.DataFrame({"word": list(seen), "c": list(seen.values())})
+                    seen.clear()
+        yield pd.DataFrame({"word": list(seen), "c": list(seen.values())})
 
     counts = stored(texts.mapInPandas(count, "word binary, c long").groupBy("word").agg(F.sum("c").alias("c")), "word-counts")
     top = counts.orderBy(F.desc("c"), "word").limit(COUNTED_WORDS).toPandas()
@@ -179,7 +183,7 @@ def train(texts: DataFrame, vocabulary: Vocabulary, states: int = STATES, iterat
         def expect(batches: Iterator[pd.DataFrame], model: HiddenMarkov = model) -> Iterator[pd.DataFrame]:
             sums = np.zeros((classes + states + 1, states))
             for batch in batches:
-                for symbols, sizes in _groups(batch["symbols"], TRAINING_RUN):
+                for symbols, sizes in _groups(batch["symbols"], TRAINED_WORDS, TRAINING_RUN):
                     start, moves, emits = model.expected_counts(symbols, sizes)
                     sums += np.vstack([emits, moves, start[None, :]])
             items = np.flatnonzero(sums.any(axis=1))
@@ -196,14 +200,14 @@ def train(texts: DataFrame, vocabulary: Vocabulary, states: int = STATES, iterat
     return model
 
 
-def _groups(packed: pd.Series, run: int | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Class sequences of about ``GROUP_WORDS`` words at a time, cut into runs if asked."""
+def _groups(packed: pd.Series, words: int, run: int | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Class sequences of about ``words`` words at a time, cut into runs if asked."""
     held: list[np.ndarray] = []
     size = 0
     for i, data in enumerate(packed):
         held.append(np.frombuffer(data, dtype=np.uint16))
         size += len(held[-1])
-        if size >= GROUP_WORDS or i == len(packed) - 1:
+        if size >= words or i == len(packed) - 1:
             sizes = np.array([len(h) for h in held])
             if run:
                 runs = -(-sizes // run)
@@ -245,7 +249,7 @@ def sequence_scores(docs: DataFrame, learn_from: Column, states: int = STATES, i
                 words.append(rare)
                 times.append([bag[w] for w in rare])
                 sums.append((len(found), known, base, inner - vocabulary.class_logs[symbols].sum()))
-            chains = [model.log10_likelihoods(s, n) for s, n in _groups(pd.Series(held))]
+            chains = [model.log10_likelihoods(s, n) for s, n in _groups(pd.Series(held), SCORED_WORDS)]
             out = pd.DataFrame(sums, columns=["n_tokens", "n_known", "base", "inner"])
             yield batch.reset_index(drop=True).join(out.assign(chain=np.concatenate(chains), words=words, times=times))
 

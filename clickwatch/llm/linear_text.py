@@ -19,11 +19,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 STEM_LENGTHS = (4, 5, 6)
-MAX_FEATURES = 4000
+MAX_FEATURES = 2000
 LEAST_DEPENDENCE = 8.0
-STEPS = 250
+STEPS = 200
 RIDGE = 1e-5
-MEMO_WORDS = 300_000
+MEMO_WORDS = 200_000
+COUNTED_AT_ONCE = 200_000
 
 _PARTS = re.compile(r"\w+|[^\w\s]+")
 
@@ -94,8 +95,14 @@ def fit(
     """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        seen: Counter = Counter()
+
+        def counted() -> pd.DataFrame:
+            rows = pd.DataFrame([(f, k, n) for (f, k), n in seen.items()], columns=["feature", "label", "n"])
+            seen.clear()
+            return rows
+
         for batch in batches:
-            seen: Counter = Counter()
             for text, label in zip(batch["text"], batch["label"]):
                 words = (text or "").split()
                 distinct = set(words)
@@ -103,7 +110,9 @@ def fit(
                 if variants:
                     present |= {f for pair in variants(text or "") for s in pair for w in s.split() for f in word_features(w)}
                 seen.update((f, label) for f in present)
-            yield pd.DataFrame([(f, k, n) for (f, k), n in seen.items()], columns=["feature", "label", "n"])
+                if len(seen) > COUNTED_AT_ONCE:
+                    yield counted()
+        yield counted()
 
     sizes = dict(labelled.groupBy("label").count().collect())
     total = sum(sizes.values())
@@ -129,9 +138,10 @@ def fit(
                     left, right = set(model.active(a)), set(model.active(b))
                     if left != right:
                         rows.append((-1, sorted(left - right), sorted(right - left)))
-            yield pd.DataFrame(rows, columns=["label", "present", "absent"])
+            packed = [(label, *(np.array(ids, dtype=np.int32).tobytes() for ids in sides)) for label, *sides in rows]
+            yield pd.DataFrame(packed, columns=["label", "present", "absent"])
 
-    encoded = labelled.mapInPandas(encode, "label int, present array<int>, absent array<int>")
+    encoded = labelled.mapInPandas(encode, "label int, present binary, absent binary")
     rows = encoded.groupBy("label", "present", "absent").agg(F.count("*").alias("n")).orderBy("label", "present", "absent").toPandas()
     model.weights, model.offsets = _descend(rows, len(model.index), classes, variant_weight)
     return model
@@ -142,37 +152,46 @@ def _softmax(scores: np.ndarray) -> np.ndarray:
     return e / e.sum(axis=1, keepdims=True)
 
 
-def _sparse(lists: pd.Series) -> tuple[np.ndarray, np.ndarray]:
-    sizes = np.array([len(x) for x in lists], dtype=np.int64)
-    ids = np.concatenate([np.asarray(x, dtype=np.int64) for x in lists]) if sizes.sum() else np.zeros(0, np.int64)
-    return np.repeat(np.arange(len(sizes)), sizes), ids
+class _Sparse:
+    """Rows of present features, packed as bytes, as a matrix to multiply with."""
+
+    def __init__(self, packed: pd.Series):
+        self.rows = len(packed)
+        sizes = np.array([len(p) // 4 for p in packed], dtype=np.int64)
+        self.row = np.repeat(np.arange(self.rows), sizes)
+        self.column = np.frombuffer(b"".join(map(bytes, packed)), dtype=np.int32)
+
+    def times(self, weights: np.ndarray) -> np.ndarray:
+        return np.stack([np.bincount(self.row, w[self.column], minlength=self.rows) for w in weights.T], axis=1)
+
+    def back(self, values: np.ndarray, features: int) -> np.ndarray:
+        return np.stack([np.bincount(self.column, v[self.row], minlength=features) for v in values.T], axis=1)
 
 
 def _descend(rows: pd.DataFrame, features: int, classes: int, variant_weight: float) -> tuple[np.ndarray, np.ndarray]:
-    """Weights and offsets that minimise log loss, ridge and variant differences (Adam, full batches)."""
+    """Weights and offsets that minimise log loss, ridge and variant differences (Adam, full batches).
+
+    The first class is the reference: its weights stay zero.
+    """
     texts, pairs = rows[rows["label"] >= 0], rows[rows["label"] < 0]
     n = texts["n"].to_numpy(float)
     n = n / n.sum()
     target = np.eye(classes)[texts["label"].to_numpy(int)]
-    at, ids = _sparse(texts["present"])
-    more, more_ids = _sparse(pairs["present"])
-    less, less_ids = _sparse(pairs["absent"])
+    present, more, less = _Sparse(texts["present"]), _Sparse(pairs["present"]), _Sparse(pairs["absent"])
     pull = pairs["n"].to_numpy(float)[:, None] * variant_weight / max(pairs["n"].sum(), 1)
-
-    def gather(row, col, of, count):
-        return np.stack([np.bincount(row, of[col, k], minlength=count) for k in range(classes)], axis=1)
-
-    w = np.zeros((features + 1, classes))
+    w = np.zeros((features + 1, classes - 1))
     first, second = np.zeros_like(w), np.zeros_like(w)
     for step in range(1, STEPS + 1):
-        miss = (_softmax(gather(at, ids, w, len(texts)) + w[-1]) - target) * n[:, None]
-        slope = gather(ids, at, miss, features + 1) + RIDGE * w
+        scores = np.pad(present.times(w) + w[-1], ((0, 0), (1, 0)))
+        miss = ((_softmax(scores) - target) * n[:, None])[:, 1:]
+        slope = present.back(miss, features + 1) + RIDGE * w
         slope[-1] = miss.sum(axis=0)
         if len(pairs):
-            apart = (gather(more, more_ids, w, len(pairs)) - gather(less, less_ids, w, len(pairs))) * pull
-            slope += gather(more_ids, more, apart, features + 1) - gather(less_ids, less, apart, features + 1)
+            apart = (more.times(w) - less.times(w)) * pull
+            slope += more.back(apart, features + 1) - less.back(apart, features + 1)
         first = 0.9 * first + 0.1 * slope
         second = 0.99 * second + 0.01 * slope**2
         pace = 0.2 * min(1.0, 2 - 2 * step / STEPS)
         w -= pace * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.99**step)) + 1e-8)
-    return w[:-1], w[-1]
+    full = np.pad(w, ((0, 0), (1, 0)))
+    return full[:-1], full[-1]

@@ -23,7 +23,7 @@ from clickwatch.llm.linear_text import fit
 from clickwatch.llm.tables import documents, located, stored
 from clickwatch.llm.toxicity import labelled_sample, read_labels
 
-MAX_LABELLED = 20_000
+MAX_LABELLED = 10_000
 STEPS = 40
 TOLERANCE = 1e-6
 RIDGE = 1e-3

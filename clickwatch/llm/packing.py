@@ -22,13 +22,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickwatch.llm.tables import documents, stored
-from clickwatch.llm.words import mix
+from clickwatch.llm.words import mix, slices
 
 WINDOW = 4096
 END_ID = 2
 SHARD_TOKENS = 4_000_000
 QUERY_TOKENS = 32
-MEMO_WORDS = 500_000
+MEMO_WORDS = 250_000
 K1, B = 1.2, 0.75
 
 #: Characters at which Python splits but tokenizers do not; texts with them are encoded in one piece.
@@ -81,10 +81,12 @@ def encode_documents(docs: DataFrame, tokenizer: str, end: int = END_ID) -> Data
         encoder = _encoder(tokenizer)
         order = mix(np.arange(1 << 16)).view(np.int64)
         for batch in batches:
-            packed = encoder.encode(batch.pop("text").tolist(), end)
-            ids = [np.frombuffer(p, dtype=encoder.kind) for p in packed]
-            near = [int(order[i[:-1] & 0xFFFF].min()) if len(i) > 1 else 0 for i in ids]
-            yield batch.assign(near=near, n=[len(i) for i in ids], ids=[i.astype("<u2" if encoder.kind.itemsize == 2 else "<u4").tobytes() for i in ids])
+            texts = batch.pop("text").tolist()
+            for part in slices(texts):
+                packed = encoder.encode(texts[part], end)
+                ids = [np.frombuffer(p, dtype=encoder.kind) for p in packed]
+                near = [int(order[i[:-1] & 0xFFFF].min()) if len(i) > 1 else 0 for i in ids]
+                yield batch[part].assign(near=near, n=[len(i) for i in ids], ids=packed)
 
     return docs.select("doc_id", "text").mapInPandas(encode, "doc_id long, near long, n long, ids binary")
 

@@ -12,7 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 
 SHINGLE_WORDS = 5
-BUFFER_BYTES = 1 << 21
+BUFFER_BYTES = 1 << 19
 
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
@@ -63,14 +63,15 @@ def word_spans(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return tuple(np.concatenate(column) for column in zip(*found))
 
 
-def slices(texts: list[bytes | None], limit: int = BUFFER_BYTES) -> Iterator[slice]:
+def slices(texts: list[bytes | str | None], limit: int = BUFFER_BYTES) -> Iterator[slice]:
     """Runs of texts of about ``limit`` bytes in all, so work arrays stay small."""
     at = size = 0
     for i, text in enumerate(texts):
-        if i > at and size + len(text or b"") > limit:
+        own = len(text) if text else 0
+        if i > at and size + own > limit:
             yield slice(at, i)
             at, size = i, 0
-        size += len(text or b"")
+        size += own
     if at < len(texts):
         yield slice(at, len(texts))
 
