@@ -24,7 +24,11 @@ from pyspark.sql import functions as F
 from clickwatch.llm.tables import documents, located, stored
 from clickwatch.workspace import new_folder
 
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: State on disk, without space reserved ahead for each of many small partitions.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 HIT_SALTS = 32
 
@@ -143,13 +147,14 @@ def _by_text(rows: DataFrame, differing: DataFrame) -> DataFrame:
 @contextmanager
 def _disk_backed_state(spark: SparkSession):
     """The session's new streams keep their state in RocksDB."""
-    key = "spark.sql.streaming.stateStore.providerClass"
-    before = spark.conf.get(key, None)
-    spark.conf.set(key, ROCKSDB)
+    before = {key: spark.conf.get(key, None) for key in STATE_SETTINGS}
+    for key, value in STATE_SETTINGS.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(key, before) if before else spark.conf.unset(key)
+        for key, value in before.items():
+            spark.conf.set(key, value) if value else spark.conf.unset(key)
 
 
 def exact_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
