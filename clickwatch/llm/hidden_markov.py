@@ -76,8 +76,7 @@ def learn_words(texts: DataFrame) -> tuple[DataFrame, Vocabulary]:
         yield pd.DataFrame({"word": list(seen), "c": list(seen.values())})
 
     counts = stored(texts.mapInPandas(count, "word binary, c long").groupBy("word").agg(F.sum("c").alias("c")), "word-counts")
-    top = counts.orderBy(F.desc("c"), "word").limit(COUNTED_WORDS).toPandas()
-    known = dict(zip(map(bytes, top["word"]), top["c"].tolist()))
+    known = _frequent(counts, COUNTED_WORDS)
     known.setdefault(END, 0)
     own = {END: 0}
     for word in list(known)[:OWN_CLASSES]:
@@ -97,6 +96,24 @@ def learn_words(texts: DataFrame) -> tuple[DataFrame, Vocabulary]:
     return counts, vocabulary
 
 
+def _frequent(counts: DataFrame, most: int) -> dict[bytes, int]:
+    """At most ``most`` of the most frequent words, by falling count.
+
+    Words are taken by ranges of their count, whose sizes are known first, so
+    no task sends more than what is kept.
+    """
+    level = F.floor(F.log2("c") * 16)
+    sizes = sorted(counts.groupBy(level.alias("level")).count().collect(), reverse=True)
+    held, least = 0, None
+    for size in sizes:
+        held += size["count"]
+        if held > most:
+            break
+        least = size["level"]
+    rows = counts.where(level >= least).collect() if least is not None else []
+    return {bytes(r.word): r.c for r in sorted(rows, key=lambda r: (-r.c, bytes(r.word)))}
+
+
 @dataclass
 class HiddenMarkov:
     """Start, transition and class probabilities of the latent states."""
