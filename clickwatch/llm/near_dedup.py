@@ -8,7 +8,7 @@ classes by connected components.
 Texts with the same words are one node from the start, so a mass of exact
 copies costs one signature in the bands. In each band bucket, the member that
 collides with the most texts (a copy's source collides with all its copies)
-is compared with all others; those that match none of it go on among
+is compared with all others; texts that are still without a link go on among
 themselves, until a round finds no new link. The work of a round is linear in
 the size of the buckets, and no bucket is gathered in one task.
 """
@@ -102,8 +102,9 @@ def verified_links(nodes: DataFrame, texts_of: Callable[[DataFrame], DataFrame],
         found = new if found is None else found.union(new)
         if new.isEmpty():
             return found.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-        rest = tries.join(checked.where(F.col("similarity") < similarity), ["words", "hub"], "left_semi")
-        open_members = stored(rest.select("bucket", "words").join(reach, "words"), "bucket-members")
+        linked = new.select(F.explode(F.array("a", "b")).alias("words")).distinct()
+        rest = tries.select("bucket", "words").join(linked, "words", "left_anti")
+        open_members = stored(rest.join(reach, "words"), "bucket-members")
 
 
 def similarities(pairs: DataFrame, texts: DataFrame) -> DataFrame:
