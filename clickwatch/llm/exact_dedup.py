@@ -20,6 +20,7 @@ from contextlib import contextmanager
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from clickwatch.llm.tables import documents, located, stored
 from clickwatch.workspace import new_folder
@@ -33,7 +34,7 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 HIT_SALTS = 32
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def text_digest(text: pd.Series) -> pd.Series:
     """SHA-256 (hex) of a binary text with A-Z lower-cased; null counts as empty."""
     return text.map(lambda t: hashlib.sha256((t or b"").lower()).hexdigest())

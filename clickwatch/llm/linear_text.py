@@ -107,8 +107,6 @@ def fit(
                 words = (text or "").split()
                 distinct = set(words)
                 present = {f for w in distinct for f in word_features(w)} | {variety_feature(words, len(distinct))}
-                if variants:
-                    present |= {f for pair in variants(text or "") for s in pair for w in s.split() for f in word_features(w)}
                 seen.update((f, label) for f in present)
                 if len(seen) > COUNTED_AT_ONCE:
                     yield counted()

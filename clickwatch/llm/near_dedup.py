@@ -6,11 +6,13 @@ are candidates, and every link is verified on the exact multisets. Links form
 classes by connected components.
 
 Texts with the same words are one node from the start, so a mass of exact
-copies costs one signature in the bands. In each band bucket, the member that
-collides with the most texts (a copy's source collides with all its copies)
-is compared with all others; texts that are still without a link go on among
-themselves, until a round finds no new link. The work of a round is linear in
-the size of the buckets, and no bucket is gathered in one task.
+copies costs one signature in the bands. The members of a band bucket are
+ranked by how many texts they collide with, which puts the source of copies
+first. All members are compared with the first; those still without a link
+are compared with the next ``HUBS``, and so on until a round finds no new
+link. So the work grows with the size of a bucket, not with its square. In a
+large group a link can stay unseen if it is the only one of a text and leads
+to a text of low rank.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickwatch.llm.bagminhash import band_keys, signatures
@@ -31,6 +33,7 @@ from clickwatch.llm.words import bags, shingles, slices, word_hashes
 SLOTS = 80
 BAND_ROWS = 4
 SIMILARITY = 0.8
+HUBS = 8
 
 
 def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -91,20 +94,20 @@ def verified_links(nodes: DataFrame, texts_of: Callable[[DataFrame], DataFrame],
     members = stored(members.join(shared, "bucket"), "bucket-members")
     reach = stored(members.groupBy("words").agg(F.sum("n").alias("reach")), "bucket-reach")
     texts = stored(texts_of(reach.select("words")), "candidate-texts")
-    open_members = members.select("bucket", "words").join(reach, "words")
-    found = None
+    place = F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("reach"), "words"))
+    members = stored(members.select("bucket", "words").join(reach, "words").select("bucket", "words", place.alias("place")), "bucket-places")
+    waiting, found, low, high = members, None, 1, 1
     while True:
-        hubs = open_members.groupBy("bucket").agg(F.max(F.struct("reach", "words")).alias("hub"))
-        tries = open_members.join(hubs, "bucket").where("words != hub.words")
-        tries = stored(tries.select("bucket", "words", F.col("hub.words").alias("hub")), "bucket-tries")
-        checked = stored(similarities(tries.select("words", "hub").distinct(), texts), "compared-pairs")
+        hubs = members.where(F.col("place").between(low, high)).select("bucket", F.col("words").alias("hub"))
+        tries = waiting.select("bucket", "words").join(hubs, "bucket").where("words != hub").select("words", "hub").distinct()
+        checked = stored(similarities(tries, texts), "compared-pairs")
         new = checked.where(F.col("similarity") >= similarity).select(F.col("words").alias("a"), F.col("hub").alias("b"))
         found = new if found is None else found.union(new)
         if new.isEmpty():
             return found.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
         linked = new.select(F.explode(F.array("a", "b")).alias("words")).distinct()
-        rest = tries.select("bucket", "words").join(linked, "words", "left_anti")
-        open_members = stored(rest.join(reach, "words"), "bucket-members")
+        waiting = stored(waiting.join(linked, "words", "left_anti"), "waiting-members")
+        low, high = high + 1, high + HUBS
 
 
 def similarities(pairs: DataFrame, texts: DataFrame) -> DataFrame:

@@ -107,6 +107,8 @@ def _all_passages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         texts = batch.pop("text").tolist()
         for part in slices(texts):
             found = passages(texts[part])
+            if found.empty:
+                continue
             rows = batch.iloc[part.start + found.pop("text").to_numpy(dtype=np.int64)].reset_index(drop=True)
             yield rows.join(found.reset_index(drop=True))
 
