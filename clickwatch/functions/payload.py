@@ -25,6 +25,8 @@ _RAW_SCHEMA = (
     "ip variant, unix_time variant, type variant, category_id variant, " + _CORRUPT + " string"
 )
 
+_JSON_OPTIONS = {"columnNameOfCorruptRecord": _CORRUPT, "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 _LEADING_FRAME = r"^\s*(\[\s*)?"
 _TRAILING_FRAME = r"(\s*[,\]])?\s*$"
 
@@ -63,8 +65,7 @@ def parse_events(df: DataFrame, text: Column, keep: tuple[str, ...] = ()) -> Dat
     below it and trigger a second parse.
     """
     stripped = df.select(*keep, strip_framing(text).alias("_body"))
-    raw = stripped.select(*keep, "_body", F.from_json(F.col("_body"), _RAW_SCHEMA,
-                                                      {"columnNameOfCorruptRecord": _CORRUPT}).alias("_raw"))
+    raw = stripped.select(*keep, "_body", F.from_json(F.col("_body"), _RAW_SCHEMA, _JSON_OPTIONS).alias("_raw"))
     return raw.select(*keep, F.inline(F.array(_typed_fields(F.col("_raw"), F.col("_body")))))
 
 
@@ -76,7 +77,7 @@ def parse_event_text(text: Column) -> Column:
     fields are null. Text after the first object is ignored.
     """
     body = strip_framing(text)
-    raw = F.from_json(body, _RAW_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT})
+    raw = F.from_json(body, _RAW_SCHEMA, _JSON_OPTIONS)
     return _typed_fields(raw, body)
 
 

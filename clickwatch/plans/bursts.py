@@ -55,7 +55,7 @@ def bursts(events: DataFrame, gap_s: int = BURST_GAP_S) -> DataFrame:
 
 def session_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every address's request bursts (gaps over 30 s end a burst)."""
-    return bursts(click_events(spark, data_dir, spread_rows=False))
+    return bursts(click_events(spark, data_dir))
 
 
 def alert_evidence(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,12 +25,12 @@ CLICK_TOPIC = "clickstream"
 
 def framed_log_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every log line with its typed event fields and whether it held an object."""
-    return parse_log_lines(read_table(spark, data_dir, "log_lines", spread_rows=True))
+    return parse_log_lines(read_table(spark, data_dir, "log_lines"))
 
 
 def kafka_payload_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every topic record with its position, broker time and typed event fields."""
-    return decode_records(read_table(spark, data_dir, "kafka_records", spread_rows=True))
+    return decode_records(read_table(spark, data_dir, "kafka_records"))
 
 
 def parse_outcome(raw_is_null: Column, parsed: Column) -> Column:
@@ -48,13 +48,13 @@ def parse_outcome(raw_is_null: Column, parsed: Column) -> Column:
 def ingest_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per (source, parse outcome) over log lines and topic records."""
     lines = parse_events(
-        read_table(spark, data_dir, "log_lines", spread_rows=True).select(
+        read_table(spark, data_dir, "log_lines").select(
             F.lit("log_lines").alias("source"), F.col("line").isNull().alias("raw_null"), "line"),
         F.col("line"), ("source", "raw_null"),
     )
     # Invalid UTF-8 decodes to null text: no object, yet not a missing value.
     recs = parse_events(
-        read_table(spark, data_dir, "kafka_records", spread_rows=True).select(
+        read_table(spark, data_dir, "kafka_records").select(
             F.lit("kafka_records").alias("source"), F.col("value").isNull().alias("raw_null"), "value"),
         decoded_text(F.col("value")), ("source", "raw_null"),
     )
@@ -67,7 +67,7 @@ def ingest_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per log file: lines, usable events, event-time range and array framing."""
-    lines = read_table(spark, data_dir, "log_lines", spread_rows=True)
+    lines = read_table(spark, data_dir, "log_lines")
     parsed = parse_events(lines, F.col("line"), ("file_name", "line_no", "line"))
     usable = F.col("ip").isNotNull() & F.coalesce(usable_time(F.col("unix_time")), F.lit(False))
     usable_t = F.when(usable, F.col("unix_time"))
@@ -149,7 +149,7 @@ def prior_max(df: DataFrame, keys: list[str], order: str, value: str, block_size
 
 def late_arrival_report(spark: SparkSession, data_dir: str, allowance_s: int = 300) -> DataFrame:
     """Per partition: how late events arrive against the event time already seen."""
-    decoded = decode_records(read_table(spark, data_dir, "kafka_records", spread_rows=True))
+    decoded = decode_records(read_table(spark, data_dir, "kafka_records"))
     timed = decoded.where(usable_time(F.col("unix_time"))).select("topic", "partition", "offset", "unix_time")
     with_prior = prior_max(timed, ["topic", "partition"], "offset", "unix_time")
     lateness = F.greatest(F.coalesce(F.col("prior") - F.col("unix_time"), F.lit(0)), F.lit(0))
@@ -168,7 +168,7 @@ def event_records(events: DataFrame, topic: str = CLICK_TOPIC) -> DataFrame:
 
 def topic_sink_records(spark: SparkSession, data_dir: str, brokers: str | None = None) -> DataFrame:
     """Every stored event serialised as a click-topic record (published when ``brokers`` is given)."""
-    records = event_records(click_events(spark, data_dir, spread_rows=False))
+    records = event_records(click_events(spark, data_dir))
     if brokers:
         from clickwatch.sinks.topics import publish
 
@@ -215,7 +215,7 @@ def log_relay_to_topic(spark: SparkSession, data_dir: str, brokers: str | None =
     """
     from clickwatch.sinks.topics import publish
 
-    records = relay_records(read_table(spark, data_dir, "log_lines", spread_rows=True))
+    records = relay_records(read_table(spark, data_dir, "log_lines"))
     if brokers:
         publish(records.select("value", "partition"), brokers, CLICK_TOPIC, acks="1")
     folder = new_folder(spark, "log_relay")

@@ -12,6 +12,7 @@ features. The event table is scanned once however many profiles there are.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,9 +29,6 @@ PROFILE_FIELDS = (
     "max_ratio", "numerator", "denominator", "flag_undefined_ratio", "trigger_s", "ttl_s",
 )
 
-# Profiles are configuration; more than this many is a mistake, not data.
-MAX_PROFILES = 1000
-
 
 def failed_check(profiles: DataFrame) -> Column:
     """Name of the first failed check, or null for a valid profile."""
@@ -84,21 +82,26 @@ def pane_counts(events: DataFrame, profiles: list) -> tuple[DataFrame, int, dict
     return counts, pane, labels
 
 
+def _window_of(profile, num: Column, den: Column) -> Callable[[Column], Column]:
+    """Makes a profile's window from its start, with the label counts of the pane."""
+    return lambda start: F.struct(
+        F.lit(profile.profile_id).cast("bigint").alias("profile_id"),
+        start.alias("utime_start"),
+        F.lit(profile.window_s).cast("bigint").alias("window_s"),
+        num.alias("num"),
+        den.alias("den"),
+    )
+
+
 def profile_windows(counts: DataFrame, profiles: list, labels: dict[str, str]) -> DataFrame:
     """Each pane count once per (profile, window) containing it, with its label counts."""
-    entries = []
+    per_profile = []
     for p in profiles:
         base = floor_to(F.col("pane"), p.slide_s)
         num, den = F.col(labels[p.numerator.lower()]), F.col(labels[p.denominator.lower()])
-        for i in range(p.window_s // p.slide_s):
-            entries.append(F.struct(
-                F.lit(p.profile_id).cast("bigint").alias("profile_id"),
-                (base - F.lit(i * p.slide_s)).alias("utime_start"),
-                F.lit(p.window_s).cast("bigint").alias("window_s"),
-                num.alias("num"),
-                den.alias("den"),
-            ))
-    return counts.select("ip", "category_id", "n", F.explode(F.array(*entries)).alias("w")).select(
+        starts = F.sequence(base - F.lit(p.window_s - p.slide_s), base, F.lit(p.slide_s).cast("bigint"))
+        per_profile.append(F.transform(starts, _window_of(p, num, den)))
+    return counts.select("ip", "category_id", "n", F.explode(F.concat(*per_profile)).alias("w")).select(
         "ip", "category_id", "n", "w.*")
 
 
@@ -120,8 +123,6 @@ def profile_features(events: DataFrame, profiles: list) -> DataFrame:
 
 def _valid_profiles(profiles: DataFrame) -> tuple[list, DataFrame]:
     checked = checked_profiles(profiles)
-    if checked.limit(MAX_PROFILES + 1).count() > MAX_PROFILES:
-        raise ValueError(f"more than {MAX_PROFILES} detector profiles")
     valid = checked.where("valid")
     return valid.select(*PROFILE_FIELDS).collect(), checked
 

@@ -26,20 +26,14 @@ def as_events(df: DataFrame) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in EVENT_SCHEMA.fields])
 
 
-def click_events(spark: SparkSession, data_dir: str, spread_rows: bool = True) -> DataFrame:
-    """The stored ``click_events`` table in the event schema.
-
-    ``spread_rows`` spreads a scan with too few splits over all cores before
-    window expansion; single-pass aggregations turn it off.
-    """
-    return as_events(read_table(spark, data_dir, "click_events", spread_rows=spread_rows))
+def click_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored ``click_events`` table in the event schema."""
+    return as_events(read_table(spark, data_dir, "click_events"))
 
 
-def stream_click_events(
-    spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None, spread_rows: bool = True
-) -> DataFrame:
-    """``click_events`` read as a stream (spread when its files give too few splits)."""
-    return as_events(stream_table(spark, data_dir, "click_events", max_files_per_trigger, spread_rows))
+def stream_click_events(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """``click_events`` read as a stream."""
+    return as_events(stream_table(spark, data_dir, "click_events", max_files_per_trigger))
 
 
 def read_json_events(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:

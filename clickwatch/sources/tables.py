@@ -9,48 +9,20 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, spread_rows: bool = False) -> DataFrame:
-    """Batch read of one table; filters and column choices push into the scan.
-
-    With ``spread_rows``, a scan that yields fewer tasks than the session
-    has cores (one large row group, say) is spread round-robin first, so
-    CPU-heavy parsing and window expansion after it run on every core.
-    Scans with enough splits, the normal case at scale, are left alone.
-    """
-    df = spark.read.parquet(table_path(data_dir, name))
-    return spread(df) if spread_rows else df
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Batch read of one table; filters and column choices push into the scan."""
+    return spark.read.parquet(table_path(data_dir, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread ``df`` over the session's cores when it has fewer partitions.
+def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The same table read as a stream: each of its files once, also those added later.
 
-    Rows are hashed on all their columns: deterministic, so a retried task
-    rebuilds the same partitions, and unlike round-robin it needs no sort.
-    Equal rows land together, which only matters for exact duplicates.
-    """
-    try:
-        target = df.sparkSession.sparkContext.defaultParallelism
-        current = df.rdd.getNumPartitions()
-    except Exception:
-        return df
-    return df.repartition(target, *df.columns) if current < target else df
-
-
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None,
-    spread_rows: bool = False,
-) -> DataFrame:
-    """The same table read as a stream: each new file of the folder once.
-
-    With ``spread_rows``, when the files present now give fewer scan tasks
-    than the session has cores (large single-split files), each micro-batch
-    is spread by a hash of all columns before the work that follows.
+    The table may be a folder of files or a single file. Spark streams a
+    single file only through a pattern, so the path is a pattern that nothing
+    but the table matches.
     """
-    current = spark.read.parquet(table_path(data_dir, name))
-    reader = spark.readStream.schema(current.schema).option("pathGlobFilter", f"{name}.parquet")
+    path = table_path(data_dir, name)
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    stream = reader.parquet(data_dir)
-    if spread_rows and spread(current) is not current:
-        return stream.repartition(spark.sparkContext.defaultParallelism, *stream.columns)
-    return stream
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")

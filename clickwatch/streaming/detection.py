@@ -119,15 +119,17 @@ def watermark_metrics(query: StreamingQuery) -> list[dict]:
 def start_file_job(spark, folder: str, sink="console", checkpoint: str | None = None,
                    config: DetectorConfig = STANDARD, mode: str = "complete", available_now: bool = False,
                    await_termination: bool = False) -> StreamingQuery:
-    """The file job: JSON Lines files moved into ``folder`` -> detector -> sink.
+    """The file job: request log files moved into ``folder`` -> detector -> sink.
 
-    Each new file is read once with the fixed event schema; by default the
+    Each new file is read once, line by line: framed as one JSON array or
+    plain JSON Lines. A field of the wrong type is null. By default the
     whole result is printed every ``config.trigger_s`` seconds, cells
     untruncated, as query ``stream1``, with both schemas shown at start.
     """
-    from clickwatch.sources.events import read_json_events
+    from clickwatch.sources.events import as_events
+    from clickwatch.sources.logs import parse_log_lines, read_log_folder
 
-    events = read_json_events(spark, folder, streaming=True)
+    events = as_events(parse_log_lines(read_log_folder(spark, folder), keep=()))
     query = start_detection(events, sink, checkpoint, config, mode, available_now, "stream1", show_schemas=True)
     if await_termination:
         query.awaitTermination()
