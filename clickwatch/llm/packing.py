@@ -47,13 +47,17 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.memo: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def encode(self, texts: list[str | None], end: int) -> list[bytes]:
         """Ids of each text followed by ``end``, packed as ``kind``."""
-        if len(self.memo) > MEMO_WORDS:
-            self.memo.clear()
+        if len(self.memo) > MEMO_WORDS:  # words that come again soon return from the older half
+            self.older, self.memo = self.memo, {}
         split = [[t] if _SEPARATORS.search(t) else t.split() for t in (t or "" for t in texts)]
-        fresh = list({w for words in split for w in words if w not in self.memo})
+        missing = set().union(*split) - self.memo.keys()
+        known = missing & self.older.keys()
+        self.memo.update((w, self.older[w]) for w in known)
+        fresh = list(missing - known)
         for at in range(0, len(fresh), 10_000):
             part = fresh[at : at + 10_000]
             found = self.tokenizer.encode(part, is_pretokenized=True, add_special_tokens=False)
