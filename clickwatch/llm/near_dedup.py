@@ -98,8 +98,9 @@ def verified_links(nodes: DataFrame, texts_of: Callable[[DataFrame], DataFrame],
     members = stored(members.select("bucket", "words").join(reach, "words").select("bucket", "words", place.alias("place")), "bucket-places")
     waiting, found, low, high = members, None, 1, 1
     while True:
-        hubs = members.where(F.col("place").between(low, high)).select("bucket", F.col("words").alias("hub"))
-        tries = waiting.select("bucket", "words").join(hubs, "bucket").where("words != hub").select("words", "hub").distinct()
+        hubs = members.where(F.col("place").between(low, high)).groupBy("bucket").agg(F.collect_list("words").alias("hubs"))
+        tries = waiting.select("bucket", "words").join(hubs, "bucket").groupBy("words").agg(F.collect_set("hubs").alias("hubs"))
+        tries = tries.select("words", F.explode(F.array_distinct(F.flatten("hubs"))).alias("hub")).where("words != hub")
         checked = stored(similarities(tries, texts), "compared-pairs")
         new = checked.where(F.col("similarity") >= similarity).select(F.col("words").alias("a"), F.col("hub").alias("b"))
         found = new if found is None else found.union(new)
