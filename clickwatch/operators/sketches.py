@@ -1,24 +1,18 @@
 """Approximate aggregates with bounded memory per group.
 
-* Distinct counts use HyperLogLog sketches (``hll_sketch_agg``); the binary
-  sketches merge across hours, partitions or files with ``hll_union_agg``.
+* Distinct counts use HyperLogLog sketches (``hll_sketch_agg``).
 * Quantiles use Spark's ``percentile_approx`` (GK summaries merged across
   tasks); accuracy ``a`` bounds the rank error by ``N / a``.
-* Heavy hitters use Misra-Gries summaries: each task keeps at most ``k``
-  counters, summaries are summed in one small shuffle, and every estimate
-  is below the true count by at most ``N / (k + 1)``.
+* Heavy hitters use Spark's frequent-items sketches (``approx_top_k``), which
+  keep a fixed number of counters per task and merge in one small shuffle.
 """
 
 from __future__ import annotations
 
 import math
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from clickwatch.workspace import ensure_checkpoint_dir
 
 # log2 of the HLL register count: 4096 registers, relative standard error ~1.6%.
 HLL_LG_K = 12
@@ -37,12 +31,6 @@ def sketch_estimate(sketch: Column) -> Column:
     return F.hll_sketch_estimate(sketch)
 
 
-def merge_sketches(df: DataFrame, by: list[str], sketch_col: str = "ip_sketch") -> DataFrame:
-    """Roll sketches up to coarser groups; estimates stay within the same error."""
-    merged = df.groupBy(*by).agg(F.hll_union_agg(F.col(sketch_col)).alias(sketch_col))
-    return merged.withColumn("approx_ips", sketch_estimate(F.col(sketch_col)))
-
-
 def approx_quantiles(df: DataFrame, col: str, quantiles: list[float], accuracy: int = 10_000) -> DataFrame:
     """One row per quantile q: (q, value at rank ~ceil(q*N), N)."""
     qs = F.array(*[F.lit(float(q)) for q in quantiles])
@@ -54,40 +42,19 @@ def approx_quantiles(df: DataFrame, col: str, quantiles: list[float], accuracy:
     return pairs.select(F.col("p.q").alias("q"), F.col("p.v").alias(col), "groups")
 
 
-def _misra_gries_reduce(counts: pd.Series, k: int) -> pd.Series:
-    if len(counts) <= k:
-        return counts
-    cut = counts.nlargest(k + 1).iloc[-1]
-    reduced = counts - cut
-    return reduced[reduced > 0]
-
-
 def heavy_hitters(df: DataFrame, key: str, fraction: float = 0.01, error: float = 0.001) -> DataFrame:
     """Keys holding at least ``fraction`` of all rows, with estimated counts.
 
     Every key with a true count >= fraction*N is returned; no key below
-    (fraction - error)*N is; estimates are within error*N below the truth.
+    (fraction - error)*N is; estimates are within error*N above the truth.
     Null keys count toward N but are never reported.
     """
-    k = math.ceil(1 / error)
-    schema = T.StructType([T.StructField(key, df.schema[key].dataType), T.StructField("n", T.LongType()),
-                           T.StructField("rows", T.LongType())])
-
-    def summarize(batches):
-        counts = pd.Series(dtype="int64")
-        rows = 0
-        for pdf in batches:
-            rows += len(pdf)
-            counts = counts.add(pdf[key].value_counts(dropna=True), fill_value=0)
-            if len(counts) > 4 * k:
-                counts = _misra_gries_reduce(counts, k)
-        counts = _misra_gries_reduce(counts, k).astype("int64")
-        yield pd.DataFrame({key: list(counts.index), "n": counts.values, "rows": 0})
-        yield pd.DataFrame({key: [None], "n": [0], "rows": [rows]})
-
-    ensure_checkpoint_dir(df.sparkSession)
-    summaries = df.select(key).mapInPandas(summarize, schema).checkpoint(eager=True)
-    total = summaries.agg(F.sum("rows")).scalar()
-    merged = summaries.where(F.col(key).isNotNull()).groupBy(key).agg(F.sum("n").alias("est_events"))
-    threshold = (F.lit(fraction) - F.lit(1.0 / (k + 1))) * total
-    return merged.where(F.col("est_events") >= threshold)
+    # Frequent-items sketches are off by at most 3.5 / counters of all rows.
+    tracked = math.ceil(4 / error)
+    # No more keys than this can pass the threshold; one more place for the null key.
+    reported = math.ceil(1 / (fraction - error)) + 1
+    top = F.call_function("approx_top_k", F.col(key), F.lit(reported), F.lit(tracked))
+    summary = df.agg(top.alias("top"), F.count(F.lit(1)).alias("rows"))
+    top = summary.select("rows", F.explode("top").alias("t"))
+    return top.where(F.col("t.item").isNotNull() & (F.col("t.count") >= F.col("rows") * fraction)).select(
+        F.col("t.item").alias(key), F.col("t.count").alias("est_events"))

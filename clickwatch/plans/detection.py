@@ -89,11 +89,11 @@ def backfill_alerts(events: DataFrame, path: str, config: DetectorConfig = STAND
 
     Each run adds a version of the table (read the current one with
     ``read_latest_version``), so a rerun replaces the content without
-    deleting earlier files. Rows are written in alert order (busiest,
-    newest, ip). Returns this run's version.
+    deleting earlier files. Returns this run's version in alert order
+    (busiest, newest, ip).
     """
-    result = alerts(feat.window_features(events, config), config).orderBy(*alert_order())
-    return write_version(result, path)
+    result = alerts(feat.window_features(events, config), config)
+    return write_version(result, path).orderBy(*alert_order())
 
 
 def batch_backfill_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,8 +118,11 @@ def ranked_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def console_preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first 20 ranked alerts, as the console sink prints them per trigger."""
-    return top_k(standard_alerts(spark, data_dir), alert_order(), 20)
+    """The first 20 ranked alerts, printed with whole cell values as the console sink does per trigger."""
+    ranked = top_k(standard_alerts(spark, data_dir), alert_order(), 20)
+    shown = spark.createDataFrame(ranked.collect(), ranked.schema)
+    shown.show(20, truncate=False)
+    return shown
 
 
 def array_label_ratio(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from clickwatch.functions.payload import event_json, parse_events
 from clickwatch.functions.timefuncs import usable_time
-from clickwatch.sinks.tables import new_version
-from clickwatch.sinks.topics import partition_for
+from clickwatch.sinks.tables import latest_version, new_version, write_table
+from clickwatch.sinks.topics import partition_for, publish
 from clickwatch.sources.events import EVENT_SCHEMA, as_events, click_events
 from clickwatch.sources.kafka import decode_records, decoded_text
 from clickwatch.sources.logs import parse_log_lines
@@ -151,6 +151,8 @@ def late_arrival_report(spark: SparkSession, data_dir: str, allowance_s: int = 3
     """Per partition: how late events arrive against the event time already seen."""
     decoded = decode_records(read_table(spark, data_dir, "kafka_records"))
     timed = decoded.where(usable_time(F.col("unix_time"))).select("topic", "partition", "offset", "unix_time")
+    # Both sides of the join below need these few columns; stored, the payloads are parsed once.
+    timed = write_table(timed, new_folder(spark, "timed_records"))
     with_prior = prior_max(timed, ["topic", "partition"], "offset", "unix_time")
     lateness = F.greatest(F.coalesce(F.col("prior") - F.col("unix_time"), F.lit(0)), F.lit(0))
     return with_prior.withColumn("lateness", lateness).groupBy("topic", "partition").agg(
@@ -170,8 +172,6 @@ def topic_sink_records(spark: SparkSession, data_dir: str, brokers: str | None =
     """Every stored event serialised as a click-topic record (published when ``brokers`` is given)."""
     records = event_records(click_events(spark, data_dir))
     if brokers:
-        from clickwatch.sinks.topics import publish
-
         publish(records.select("value"), brokers, CLICK_TOPIC, acks="1")
     return records
 
@@ -180,13 +180,18 @@ def export_json_log(events: DataFrame, folder: str) -> DataFrame:
     """Write events as a JSON Lines log and read them back with the fixed schema.
 
     Each export is a new ``version=...`` folder under ``folder``, the latest
-    one replacing earlier exports for readers; nothing is deleted.
+    one replacing earlier exports for ``read_json_log``; nothing is deleted.
     """
     target = new_version(folder)
     events.select(F.col("unix_time"), F.col("category_id"), F.col("ip"), F.col("type")).write.mode(
         "errorifexists"
     ).option("ignoreNullFields", "true").json(target)
-    return as_events(events.sparkSession.read.schema(EVENT_SCHEMA).json(target))
+    return read_json_log(events.sparkSession, folder)
+
+
+def read_json_log(spark: SparkSession, folder: str) -> DataFrame:
+    """The events of the latest export to ``folder``."""
+    return as_events(spark.read.schema(EVENT_SCHEMA).json(latest_version(spark, folder)))
 
 
 def json_log_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -194,28 +199,32 @@ def json_log_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_json_log(click_events(spark, data_dir), new_folder(spark, "json_log"))
 
 
-def relay_records(lines: DataFrame, topic: str = CLICK_TOPIC, partitions: int = 1) -> DataFrame:
-    """Log lines as topic records, unchanged bytes, ordered by line within each file.
+def relay_records(lines: DataFrame, order: tuple[str, ...] = ("line_no",), topic: str = CLICK_TOPIC,
+                  partitions: int | None = None) -> DataFrame:
+    """Log lines as topic records, unchanged bytes, in the ``order`` of lines within each file.
 
-    All lines of a file go to one topic partition (chosen from the file
-    name), so the topic keeps each file's line order.
+    With the topic's number of ``partitions``, all lines of a file get the
+    same one, chosen from the file name, so the topic keeps their order
+    while the files spread over all partitions.
     """
     records = lines.select(
-        "file_name", "line_no", F.lit(topic).alias("topic"), F.encode(F.col("line"), "UTF-8").alias("value"),
-        partition_for(F.col("file_name"), partitions).alias("partition"),
-    )
-    return records.repartition("file_name").sortWithinPartitions("file_name", "line_no")
+        "file_name", *order, F.lit(topic).alias("topic"), F.encode(F.col("line"), "UTF-8").alias("value"))
+    if partitions is not None:
+        records = records.withColumn("partition", partition_for(F.col("file_name"), partitions))
+    return records.repartition("file_name").sortWithinPartitions("file_name", *order)
 
 
-def log_relay_to_topic(spark: SparkSession, data_dir: str, brokers: str | None = None) -> DataFrame:
+def log_relay_to_topic(spark: SparkSession, data_dir: str, brokers: str | None = None,
+                       partitions: int | None = None) -> DataFrame:
     """Relay every log line to the click topic and keep a second copy in a log.
 
-    With ``brokers`` the records are published (leader acknowledgement);
-    the log copy is always written. Returns the relayed records.
+    With ``brokers`` the records are published (leader acknowledgement) over
+    the topic's ``partitions``; the log copy is always written. Returns the
+    relayed records.
     """
-    from clickwatch.sinks.topics import publish
-
-    records = relay_records(read_table(spark, data_dir, "log_lines"))
+    if brokers and partitions is None:
+        raise ValueError("give the number of partitions of the topic, so that files spread over all of them")
+    records = relay_records(read_table(spark, data_dir, "log_lines"), partitions=partitions)
     if brokers:
         publish(records.select("value", "partition"), brokers, CLICK_TOPIC, acks="1")
     folder = new_folder(spark, "log_relay")

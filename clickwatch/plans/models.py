@@ -2,8 +2,9 @@
 
 Both work on one row of traffic features per address, built by two
 aggregations keyed on the address (whole-table activity and the maxima of
-its window features) and joined on that key. Training and scoring are
-Spark ML pipelines, so they run distributed like the rest of the jobs.
+its window features) and joined on that key. The jobs store those rows once:
+every pass of training and scoring reads them, not the events. Training and
+scoring are Spark ML pipelines, so they run distributed like the other jobs.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from clickwatch.config import STANDARD
 from clickwatch.operators.features import window_features
 from clickwatch.plans.labels import latest_labels
 from clickwatch.plans.reports import activity_profile
+from clickwatch.sinks.tables import write_table
 from clickwatch.sources.events import click_events
 from clickwatch.sources.tables import read_table
 from clickwatch.workspace import new_folder
@@ -110,9 +112,9 @@ def score(model: PipelineModel, features: DataFrame, held: DataFrame | None = No
 def bot_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bot likelihood of every address, learned from the latest analyst labels."""
     events = click_events(spark, data_dir)
-    features = ip_features(events)
-    labels = latest_labels(read_table(spark, data_dir, "ip_labels"))
     folder = new_folder(spark, "bot_classifier")
+    features = write_table(ip_features(events), f"{folder}/features")
+    labels = latest_labels(read_table(spark, data_dir, "ip_labels"))
     scores, auc = train_bot_classifier(features, labels, f"{folder}/model")
     spark.createDataFrame([(json.dumps({"held_out_roc_auc": auc}),)], "value string").write.text(
         f"{folder}/metrics"
@@ -131,4 +133,5 @@ def behaviour_clusters(features: DataFrame, k: int = 6, seed: int = 7) -> DataFr
 
 def ip_behaviour_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Addresses grouped into behaviour clusters, to find bot families the rules miss."""
-    return behaviour_clusters(ip_features(click_events(spark, data_dir)))
+    features = ip_features(click_events(spark, data_dir))
+    return behaviour_clusters(write_table(features, new_folder(spark, "ip_features")))

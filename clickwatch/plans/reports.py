@@ -36,18 +36,30 @@ def traffic_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def activity_profile(events: DataFrame) -> DataFrame:
-    """Per address (null is one address): volume, labels, breadth and active time."""
+    """Per address (null is one address): volume, labels, breadth and active time.
+
+    Events are first counted per address, category and minute, so the two
+    distinct counts multiply those groups and not the events.
+    """
     timed = usable_time(F.col("unix_time"))
     usable_t = F.when(timed, F.col("unix_time"))
-    return events.groupBy("ip").agg(
+    cells = events.groupBy("ip", "category_id", F.floor(usable_t / 60).alias("minute")).agg(
         F.count(F.lit(1)).alias("events"),
         F.count_if(timed).alias("timed_events"),
         F.count_if(label_match("type", "click")).alias("clicks"),
         F.count_if(label_match("type", "view")).alias("views"),
-        F.count_distinct("category_id").alias("categories"),
         F.min(usable_t).alias("first_seen"),
         F.max(usable_t).alias("last_seen"),
-        F.count_distinct(F.floor(usable_t / 60)).alias("active_minutes"),
+    )
+    return cells.groupBy("ip").agg(
+        F.sum("events").alias("events"),
+        F.sum("timed_events").alias("timed_events"),
+        F.sum("clicks").alias("clicks"),
+        F.sum("views").alias("views"),
+        F.count_distinct("category_id").alias("categories"),
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+        F.count_distinct("minute").alias("active_minutes"),
     )
 
 
@@ -148,7 +160,9 @@ def grid_hits(features: DataFrame) -> DataFrame:
     level_e = sum((F.col("cnt") > F.lit(v)).cast("int") for v in GRID_MAX_EVENTS)
     level_c = sum((F.col("uniq_cnt") > F.lit(v)).cast("int") for v in GRID_MAX_CATEGORIES)
     level_r = sum(rule_ratio_passes(F.col("ratio"), v).cast("int") for v in GRID_MAX_RATIO)
-    cells = features.groupBy("ip", level_e.alias("le"), level_c.alias("lc"), level_r.alias("lr")).agg(
+    levels = features.select("ip", level_e.alias("le"), level_c.alias("lc"), level_r.alias("lr"))
+    # A group below the lowest threshold of a rule passes no combination.
+    cells = levels.where((F.col("le") > 0) & (F.col("lc") > 0) & (F.col("lr") > 0)).groupBy("ip", "le", "lc", "lr").agg(
         F.count(F.lit(1)).alias("groups")
     )
     combos = F.array(*[

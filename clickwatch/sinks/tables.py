@@ -2,8 +2,9 @@
 
 One-shot outputs go to a path that must not exist yet. A table that each
 run replaces is kept as versions: every run writes a new ``version=...``
-folder under the table path and readers take the latest one, so a rerun
-replaces the table's content without removing the earlier run's files.
+folder under the table path and readers take the newest finished one, so a
+rerun replaces the table's content, also with no rows at all, without
+removing the earlier run's files.
 """
 
 from __future__ import annotations
@@ -13,14 +14,12 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
-def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
+def write_table(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as Parquet at a new ``path`` and return the table read back."""
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
@@ -29,16 +28,25 @@ def new_version(path: str) -> str:
     return f"{path.rstrip('/')}/version={int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
 
 
+def latest_version(spark: SparkSession, path: str) -> str:
+    """The folder of the newest version under ``path`` whose write finished."""
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    finished = files.globStatus(jvm.org.apache.hadoop.fs.Path(folder, "version=*/_SUCCESS"))
+    if not finished:
+        raise ValueError(f"no version has been written to {path}")
+    return max(status.getPath().getParent().toString() for status in finished)
+
+
 def write_version(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as the newest version of the table at ``path``; return that version."""
     return write_table(df, new_version(path))
 
 
 def read_latest_version(spark: SparkSession, path: str) -> DataFrame:
-    """The newest version of a versioned table (without the version column)."""
-    versions = spark.read.parquet(path)
-    latest = versions.agg(F.max("version")).scalar()
-    return versions.where(F.col("version") == latest).drop("version")
+    """The newest version of a versioned table."""
+    return spark.read.parquet(latest_version(spark, path))
 
 
 def write_with_quarantine(df: DataFrame, folder: str, reason_col: str) -> DataFrame:
@@ -50,4 +58,6 @@ def write_with_quarantine(df: DataFrame, folder: str, reason_col: str) -> DataFr
     """
     target = F.when(F.col(reason_col).isNull(), F.lit("main")).otherwise(F.lit("quarantine"))
     df.withColumn("output", target).write.mode("errorifexists").partitionBy("output").parquet(folder)
-    return df.sparkSession.read.parquet(folder).select(*df.columns)
+    # An input without rows leaves no file to take the schema from.
+    schema = T.StructType(df.schema.fields + [T.StructField("output", T.StringType())])
+    return df.sparkSession.read.schema(schema).parquet(folder).select(*df.columns)

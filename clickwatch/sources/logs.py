@@ -22,10 +22,15 @@ def parse_log_lines(lines: DataFrame, text_col: str = "line", keep: tuple[str, .
 
 
 def read_log_folder(spark: SparkSession, folder: str, streaming: bool = True) -> DataFrame:
-    """Lines of finished log files moved into ``folder``: (file_name, line).
+    """Lines of finished log files moved into ``folder``: (file_name, block_start, line).
 
     Files are read once each; a file still being appended to is not re-read,
-    so writers should move a file in only when it is complete.
+    so writers should move a file in only when it is complete. Spark reads a
+    large file in blocks; ``block_start`` is where the line's block begins.
     """
     reader = spark.readStream if streaming else spark.read
-    return reader.text(folder).select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line"))
+    return reader.text(folder).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("block_start"),
+        F.col("value").alias("line"),
+    )

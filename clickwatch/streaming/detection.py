@@ -15,12 +15,13 @@ equals the batch result over the same rows:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickwatch.config import STANDARD, DetectorConfig
 from clickwatch.functions.labels import rule_ratio_passes
+from clickwatch.functions.timefuncs import floor_to, usable_time
 from clickwatch.operators.features import window_features, with_event_time
 from clickwatch.operators.rules import alert_order, alerts
 from clickwatch.workspace import new_folder
@@ -102,8 +103,15 @@ def run_to_end(query: StreamingQuery) -> StreamingQuery:
 
 
 def watermark_metrics(query: StreamingQuery) -> list[dict]:
-    """Per finished micro-batch: input rows, rows dropped as too late, state rows, watermark."""
+    """Per finished micro-batch: input rows, rows dropped as too late, state rows, watermark.
+
+    Spark keeps the progress of the last batches only, 100 by default. When
+    earlier ones may be gone, this fails rather than leave them out.
+    """
     out = []
+    kept = int(SparkSession.active().conf.get("spark.sql.streaming.numRecentProgressUpdates", "100"))
+    if len(query.recentProgress) >= kept:
+        raise ValueError("early batches may be missing: raise spark.sql.streaming.numRecentProgressUpdates")
     for p in query.recentProgress:
         ops = p.get("stateOperators") or [{}]
         out.append({
@@ -116,6 +124,20 @@ def watermark_metrics(query: StreamingQuery) -> list[dict]:
     return out
 
 
+def missed_windows(events: DataFrame, watermark: Column, config: DetectorConfig = STANDARD) -> DataFrame:
+    """Events that come too late for one or more of their windows, with ``missed``: how many.
+
+    A window that ends at or before ``watermark``, the one under which the
+    events are read, is closed: append and update mode leave the event out.
+    """
+    last_start = floor_to(F.col("unix_time"), config.slide_s)
+    ends = F.transform(
+        F.sequence(F.lit(0), F.lit(config.windows_per_event - 1)),
+        lambda i: last_start - i * config.slide_s + config.window_s)
+    missed = F.size(F.filter(ends, lambda end: end <= F.unix_seconds(watermark)))
+    return events.where(usable_time(F.col("unix_time"))).withColumn("missed", missed).where(F.col("missed") > 0)
+
+
 def start_file_job(spark, folder: str, sink="console", checkpoint: str | None = None,
                    config: DetectorConfig = STANDARD, mode: str = "complete", available_now: bool = False,
                    await_termination: bool = False) -> StreamingQuery:

@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 from clickwatch.functions.payload import parse_event_text
 from clickwatch.functions.timefuncs import event_time
-from clickwatch.plans.ingest import parse_outcome
+from clickwatch.plans.ingest import parse_outcome, relay_records
 from clickwatch.sinks.batches import BatchTable
 from clickwatch.sources.kafka import decoded_text
+from clickwatch.sources.logs import read_log_folder
 
 
 class QuarantineIngest:
@@ -56,7 +57,30 @@ class QuarantineIngest:
         return self.quarantine.rows(spark).drop("batch_id")
 
 
-def start_ingest(stream: DataFrame, writer: QuarantineIngest, checkpoint: str, available_now: bool = False,
+class LineRelay:
+    """Micro-batch writer: every line unchanged to the topics, and a second copy to a log table.
+
+    Lines keep their order within a file; the files spread over the topic's
+    ``partitions``.
+    """
+
+    durable = True
+
+    def __init__(self, log: str, partitions: int, *topics):
+        self.log = BatchTable(log)
+        self.partitions = partitions
+        self.topics = topics
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        # A task reads the lines of a block in order, so its row ids order them.
+        lines = batch.withColumn("line_at", F.monotonically_increasing_id())
+        records = relay_records(lines, ("block_start", "line_at"), partitions=self.partitions)
+        for topic in self.topics:
+            topic.write(records, batch_id)
+        self.log.write(batch.select("file_name", "line"), batch_id)
+
+
+def start_ingest(stream: DataFrame, writer: QuarantineIngest | LineRelay, checkpoint: str, available_now: bool = False,
                  trigger_s: int = 60, query_name: str | None = None):
     """Run ``writer`` over a stream of raw input with a checkpoint."""
     if not checkpoint:
@@ -82,3 +106,25 @@ def start_topic_ingest(spark: SparkSession, brokers: str, table: str, quarantine
     writer = QuarantineIngest(table, quarantine, ("partition", "offset", "timestamp"), "value", decode_bytes=True)
     return start_ingest(read_kafka(spark, brokers, topics, starting_offsets), writer, checkpoint,
                         trigger_s=trigger_s, query_name="topic_ingest")
+
+
+def start_file_ingest(spark: SparkSession, folder: str, table: str, quarantine: str, checkpoint: str,
+                      available_now: bool = False, trigger_s: int = 60) -> StreamingQuery:
+    """Ingest request log files moved into ``folder`` into an event table.
+
+    Accepted events keep the name of their file; rejected lines go to
+    ``quarantine`` with their text and a reason.
+    """
+    writer = QuarantineIngest(table, quarantine, ("file_name",), "line")
+    return start_ingest(read_log_folder(spark, folder), writer, checkpoint, available_now, trigger_s, "file_ingest")
+
+
+def start_relay(spark: SparkSession, folder: str, topic, partitions: int, log: str, checkpoint: str,
+                available_now: bool = False, trigger_s: int = 60) -> StreamingQuery:
+    """Relay the lines of log files moved into ``folder`` to ``topic``, and copy them to ``log``.
+
+    ``topic`` is a ``KafkaTopic`` or ``FolderTopic``, ``partitions`` the
+    number of partitions that the topic has.
+    """
+    writer = LineRelay(log, partitions, topic)
+    return start_ingest(read_log_folder(spark, folder), writer, checkpoint, available_now, trigger_s, "log_relay")

@@ -13,15 +13,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickwatch.config import STANDARD
 from clickwatch.operators.rules import ALERT_COLUMNS
 from clickwatch.plans.detection import ALERTS_SQL, FLAGGED_SQL, RATIO_SQL, features_sql
-from clickwatch.sinks.topics import FolderTopic, KafkaTopic, partition_for
+from clickwatch.sinks.topics import FolderTopic, KafkaTopic
 from clickwatch.sources.events import as_events, stream_click_events
 from clickwatch.sources.kafka import decode_records
 from clickwatch.sources.logs import parse_log_lines
 from clickwatch.sources.tables import stream_table
-from clickwatch.streaming.detection import UPDATE_COLUMNS, alert_stream, run_to_end, start_detection
+from clickwatch.streaming.detection import UPDATE_COLUMNS, run_to_end, start_detection
 from clickwatch.streaming.ingest import QuarantineIngest, start_ingest
 from clickwatch.streaming.sinks import BlocklistSink, SnapshotSink, VersionedSink, fan_out
 from clickwatch.workspace import new_folder
@@ -103,12 +102,12 @@ def stream_blocklist(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_versions(sink.read(spark)).select(*BLOCKLIST_COLUMNS)
 
 
-def alert_records(updates: DataFrame, partitions: int = 1) -> DataFrame:
+def alert_records(updates: DataFrame) -> DataFrame:
     """Topic records for update-mode rows: JSON value while flagged, a null value once withdrawn.
 
-    The key is the address and the partition follows it, so all records of
-    an address stay in order. Consumers keep the latest record per
-    (key, utime_start).
+    The key is the address. The topic chooses a record's partition from its
+    key, so all records of an address stay in order. Consumers keep the latest
+    record per (key, utime_start).
     """
     ratio = F.when(~F.isnan("ratio") & (F.abs("ratio") != F.lit(float("inf"))), F.col("ratio"))
     value = F.to_json(
@@ -120,7 +119,6 @@ def alert_records(updates: DataFrame, partitions: int = 1) -> DataFrame:
         F.col("ip").alias("key"),
         "utime_start",
         F.when(F.col("flagged"), value).alias("value"),
-        partition_for(F.col("ip"), partitions).alias("partition"),
     )
 
 
@@ -129,12 +127,11 @@ class AlertPublisher:
 
     durable = True
 
-    def __init__(self, *topics, partitions: int = 1):
+    def __init__(self, *topics):
         self.topics = topics
-        self.partitions = partitions
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        records = alert_records(batch, self.partitions).persist()
+        records = alert_records(batch).persist()
         try:
             for topic in self.topics:
                 topic.write(records, batch_id)
@@ -205,11 +202,6 @@ def fan_out_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def detection_stream(spark: SparkSession, data_dir: str, mode: str = "complete") -> DataFrame:
-    """The standard detector's streaming plan over the event table (not started)."""
-    return alert_stream(stream_click_events(spark, data_dir), STANDARD, mode)
-
-
 # ---------------------------------------------------------------- reference SQL
 
 APPEND_ALERTS_SQL = f"""

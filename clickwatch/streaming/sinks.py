@@ -15,22 +15,27 @@ from pyspark.sql import functions as F
 
 from clickwatch.operators.latest import latest_by
 from clickwatch.sinks.batches import BatchTable
+from clickwatch.workspace import remove_own_folder
 
 
 class SnapshotSink:
     """Complete mode: each trigger's whole result as one batch; readers see the latest.
 
-    Earlier snapshots stay in place for audit and are expired by table
-    retention; a result that became empty reads as empty.
+    The snapshot before the latest stays for readers that have just opened
+    it. Older ones that this sink wrote are deleted, so however many triggers
+    fire, a run stores two results. A result that became empty reads as empty.
     """
 
     durable = True
 
     def __init__(self, path: str):
         self.table = BatchTable(path)
+        self._written: list[str] = []
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.write(batch, batch_id)
+        self._written.append(self.table.write(batch, batch_id))
+        while len(self._written) > 2:
+            remove_own_folder(batch.sparkSession, self._written.pop(0))
 
     def read(self, spark: SparkSession) -> DataFrame:
         return self.table.latest_rows(spark)
@@ -80,21 +85,6 @@ class BlocklistSink:
         return self.table.rows(spark)
 
 
-class ConsoleSink:
-    """Print each trigger's rows, cells untruncated, optionally ordered."""
-
-    durable = False
-
-    def __init__(self, rows: int = 20, order: Callable[[], list] | None = None):
-        self.rows = rows
-        self.order = order
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        shown = batch.orderBy(*self.order()) if self.order else batch
-        print(f"-------- batch {batch_id} --------")
-        shown.show(self.rows, truncate=False)
-
-
 def fan_out(*targets: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
     """One read of each micro-batch, written to every target in turn."""
 

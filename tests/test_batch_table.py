@@ -1,6 +1,6 @@
 from pyspark.sql import functions as F
 
-from clickwatch.sinks.batches import BatchTable, _write_partition
+from clickwatch.sinks.batches import BatchTable
 
 
 def test_empty_batch_reads_back_with_its_schema(spark, tmp_path):
@@ -24,7 +24,16 @@ def test_replay_replaces_only_its_own_batch(spark, tmp_path):
 def test_uncommitted_rows_are_not_read(spark, tmp_path):
     table = BatchTable(str(tmp_path / "t"))
     table.write(spark.createDataFrame([("a", 1)], "ip string, cnt bigint"), 0)
-    # Rows of a batch whose commit marker was never written, as after a crash mid-batch.
-    _write_partition(spark.createDataFrame([("z", 9)], "ip string, cnt bigint"), f"{table.path}/rows", 1)
+    # Rows of a batch that was never committed, as after a crash mid-batch.
+    table.write_rows(spark.createDataFrame([("z", 9)], "ip string, cnt bigint"), 1)
     assert [(r.ip, r.cnt) for r in table.rows(spark).select("ip", "cnt").collect()] == [("a", 1)]
     assert table.latest_rows(spark).where(F.col("ip") == "z").count() == 0
+
+
+def test_replay_without_rows_leaves_none(spark, tmp_path):
+    table = BatchTable(str(tmp_path / "t"))
+    table.write(spark.createDataFrame([("a", 1)], "ip string, cnt bigint"), 0)
+    table.write(spark.createDataFrame([("b", 2)], "ip string, cnt bigint"), 1)
+    table.write(spark.createDataFrame([], "ip string, cnt bigint"), 1)
+    assert [(r.batch_id, r.ip) for r in table.rows(spark).collect()] == [(0, "a")]
+    assert table.latest_rows(spark).count() == 0

@@ -2,7 +2,9 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from clickwatch.plans.detection import ALERTS_SQL, backfill_alerts
-from clickwatch.sinks.tables import read_latest_version, write_table
+from clickwatch.plans.detection import reject_reasons
+from clickwatch.plans.ingest import export_json_log, read_json_log
+from clickwatch.sinks.tables import read_latest_version, write_table, write_with_quarantine
 from clickwatch.sources import click_events
 from tests.compare import assert_same_rows, duck
 
@@ -23,3 +25,26 @@ def test_one_shot_write_refuses_an_existing_path(spark, tmp_path):
     with pytest.raises(AnalysisException):
         write_table(df, path)
     assert spark.read.parquet(path).count() == 3
+
+
+def test_rerun_without_alerts_leaves_an_empty_table(spark, small_dir, tmp_path):
+    table = str(tmp_path / "alerts")
+    events = click_events(spark, small_dir)
+    assert backfill_alerts(events, table).count() > 0
+    backfill_alerts(events.where("false"), table)
+    assert read_latest_version(spark, table).count() == 0
+
+
+def test_second_json_export_replaces_the_first(spark, tmp_path):
+    folder = str(tmp_path / "log")
+    schema = "ip string, unix_time bigint, type string, category_id int"
+    export_json_log(spark.createDataFrame([("a", 1, "click", 5), ("b", 2, None, None)], schema), folder)
+    export_json_log(spark.createDataFrame([("c", 3, "view", 6)], schema), folder)
+    assert [tuple(r) for r in read_json_log(spark, folder).collect()] == [("c", 3, "view", 6)]
+    assert export_json_log(spark.createDataFrame([], schema), folder).count() == 0
+
+
+def test_split_of_no_rows_is_empty(spark, small_dir, tmp_path):
+    none = reject_reasons(click_events(spark, small_dir).where("false"))
+    split = write_with_quarantine(none, str(tmp_path / "split"), "reject_reason")
+    assert split.count() == 0 and split.columns == none.columns
