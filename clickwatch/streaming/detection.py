@@ -130,11 +130,10 @@ def missed_windows(events: DataFrame, watermark: Column, config: DetectorConfig
     A window that ends at or before ``watermark``, the one under which the
     events are read, is closed: append and update mode leave the event out.
     """
-    last_start = floor_to(F.col("unix_time"), config.slide_s)
-    ends = F.transform(
-        F.sequence(F.lit(0), F.lit(config.windows_per_event - 1)),
-        lambda i: last_start - i * config.slide_s + config.window_s)
-    missed = F.size(F.filter(ends, lambda end: end <= F.unix_seconds(watermark)))
+    last_end = floor_to(F.col("unix_time"), config.slide_s) + config.window_s
+    still_open = F.ceil((last_end - F.unix_seconds(watermark)) / config.slide_s)
+    windows = F.lit(config.windows_per_event).cast("bigint")
+    missed = windows - F.greatest(F.lit(0).cast("bigint"), F.least(windows, still_open))
     return events.where(usable_time(F.col("unix_time"))).withColumn("missed", missed).where(F.col("missed") > 0)
 
 
