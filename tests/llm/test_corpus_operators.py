@@ -137,6 +137,16 @@ def test_near_duplicates_match_brute_force(spark, nothing):
     assert near_dedup.near_duplicates(nothing).count() == 0
 
 
+def test_every_pair_of_a_bucket_is_compared(spark):
+    texts = [prose(s, 80) for s in range(300, 320)]
+    texts.append(texts[-1] + " end")
+    names = [bytes([i]) for i in range(len(texts))]
+    nodes = spark.createDataFrame([(n, [1]) for n in names], "words binary, bands array<long>")
+    held = spark.createDataFrame([(n, t.encode()) for n, t in zip(names, texts)], "words binary, text binary")
+    links = near_dedup.verified_links(nodes, lambda wanted: held.join(wanted, "words"), 0.8).collect()
+    assert [(bytes(r.a), bytes(r.b)) for r in links] == [(names[20], names[19])]
+
+
 def test_repeated_passages_are_found_inside_other_text(spark, nothing):
     shared = prose(70, 55) + "."
     texts = [f"{prose(s, 60)} {shared} {prose(s + 100, 60)}" for s in range(4)] + [prose(s, 150) for s in range(200, 206)] + [None, ""]
