@@ -22,6 +22,7 @@ GAP_WORDS = 40
 SENTENCES = {
     "mit-name": "MIT License",
     "mit-grant": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
+    "mit-rights": "to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software",
     "mit-notice": "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software",
     "as-is": 'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND',
     "isc-grant": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
@@ -62,6 +63,7 @@ SENTENCES = {
 
 #: Licences and the sentences that state them, in order.
 RULES = (
+    ("MIT", ("mit-grant", "mit-rights", "mit-notice", "as-is")),
     ("MIT", ("mit-grant", "mit-notice", "as-is")),
     ("MIT", ("mit-grant",)),
     ("MIT", ("mit-name",)),

@@ -290,6 +290,21 @@ def test_licence_rules_need_their_sentences_in_order(spark):
     assert all(texts[r.doc_id][r.start : r.start + r.length] == r.matched for r in found)
 
 
+def test_whole_mit_licence_is_one_statement():
+    text = """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND"""
+    assert licences.LicenceRules().match(text) == [("MIT", 0, len(text), 4)]
+
+
 def test_held_out_parts_follow_the_checksum(spark):
     ids = spark.range(200).withColumnRenamed("id", "doc_id").select("doc_id", toxicity.third().alias("a"), hidden_markov.held_out_fifth().alias("b"))
     assert all((r.a, r.b) == (zlib.crc32(str(r.doc_id).encode()) % 3 == 1, zlib.crc32(str(r.doc_id).encode()) % 5 == 1) for r in ids.collect())
