@@ -262,7 +262,8 @@ def index_lines(parts: DataFrame) -> DataFrame:
                     else:
                         lines = _lines_from(file, row.at, row.first, min(row.first + INDEX_BLOCK, row.size))
                     texts = [line.decode() for line in lines]
-                yield pd.DataFrame({"path": row.path, "line": texts}, columns=["path", "line"])
+                if texts:
+                    yield pd.DataFrame({"path": row.path, "line": texts})
 
     each = indexes.select("path", "member", "stored", "at", "size", packed.alias("packed"), F.explode(blocks).alias("first"))
     return each.repartition("path", "member", "first").mapInPandas(read, "path string, line string")
