@@ -120,6 +120,17 @@ def inverse_frequencies(encoded: DataFrame) -> tuple[np.ndarray, float, int]:
     return np.log(1 + (texts - held + 0.5) / (held + 0.5)), total / max(texts, 1), total
 
 
+def leaders(scores: np.ndarray, count: int) -> np.ndarray:
+    """Places of the ``count`` highest scores, highest first, equal ones in order of their place.
+
+    A larger ``count`` gives the same places first, however many scores are equal.
+    """
+    least = np.partition(scores, len(scores) - count)[len(scores) - count]
+    above = np.flatnonzero(scores > least)
+    above = above[np.argsort(-scores[above], kind="stable")]
+    return np.concatenate((above, np.flatnonzero(scores == least)[: count - len(above)]))
+
+
 class ShardIndex:
     """An inverted BM25 index over the texts of one shard."""
 
@@ -149,9 +160,7 @@ class ShardIndex:
         taken = 0
         while taken < len(open_texts):
             ahead = min(len(open_texts), max(16, 4 * taken))
-            best = np.argpartition(-match, ahead - 1)[:ahead] if ahead < len(match) else np.arange(len(match))
-            best = best[np.lexsort((best, -match[best]))]
-            yield from open_texts[best[taken:]]
+            yield from open_texts[leaders(match, ahead)[taken:]]
             taken = ahead
 
 
