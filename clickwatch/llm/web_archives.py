@@ -54,7 +54,7 @@ DATA, INDEX = "archive/data.warc.gz", "indexes/index.cdxj"
 PACKAGE_BYTES, PACKAGE_RECORDS = 256 << 20, 100_000
 #: Index bytes that a task reads, and record bytes that are fetched together.
 INDEX_BLOCK, READ_BLOCK = 16 << 20, 4 << 20
-RANGE_BYTES = 64 << 20
+RANGE_BYTES = 16 << 20
 #: Equal payloads meet their response in this many tasks.
 SALTS = 32
 
@@ -266,7 +266,13 @@ def index_lines(parts: DataFrame) -> DataFrame:
                     yield pd.DataFrame({"path": row.path, "line": texts})
 
     each = indexes.select("path", "member", "stored", "at", "size", packed.alias("packed"), F.explode(blocks).alias("first"))
-    return each.repartition("path", "member", "first").mapInPandas(read, "path string, line string")
+    # A given number of tasks, since Spark would join tasks by the size of these few rows, not of what they read.
+    return each.repartition(_tasks(indexes, INDEX_BLOCK), "path", "member", "first").mapInPandas(read, "path string, line string")
+
+
+def _tasks(parts: DataFrame, size: int) -> int:
+    """How many tasks read ``parts`` when each takes about ``size`` bytes."""
+    return 1 + (parts.agg(F.sum("size")).first()[0] or 0) // size
 
 
 def _lines_from(file: io.BufferedReader, at: int, first: int, last: int) -> list[bytes]:
@@ -337,7 +343,8 @@ def read_archives(packages: DataFrame) -> DataFrame:
                          F.col("entry.offset").cast("bigint").alias("offset"), F.col("entry.length").cast("bigint").alias("length"))
     places = index.join(parts.select("path", "member", "stored", "at"), ["path", "member"]).select(
         "path", "member", "stored", (F.col("at") + F.col("offset")).alias("at"), "length")
-    near = places.repartition("path", F.floor(F.col("at") / RANGE_BYTES)).sortWithinPartitions("path", "at")
+    data = parts.where(F.col("member").startswith("archive/"))
+    near = places.repartition(_tasks(data, RANGE_BYTES), "path", F.floor(F.col("at") / RANGE_BYTES)).sortWithinPartitions("path", "at")
     names = [field.split()[0] for field in RECORD_SCHEMA.split(", ")]
 
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
