@@ -17,7 +17,7 @@ from clickwatch.functions.labels import safe_ratio
 from clickwatch.operators.rules import flagged_condition
 from clickwatch.plans.detection import features_sql
 from clickwatch.sinks.batches import BatchTable
-from clickwatch.sinks.tables import write_version
+from clickwatch.sinks.tables import replace_table
 from clickwatch.plans.detection import window_features as standard_features
 from clickwatch.sources.tables import read_table
 from clickwatch.workspace import new_folder
@@ -113,13 +113,13 @@ def upsert_alerts(rows: DataFrame, batch_id: int, history: DataFrame, sink: str)
 
     The batch replaces only its own earlier output, so repeating the same
     batch changes nothing; ``history`` holds versions written before. The
-    merged blocklist is stored as the newest version of ``<sink>/current``.
+    merged blocklist is stored as the table ``<sink>/current``.
     """
     table = BatchTable(sink)
     table.write(rows.select(*[c for c in BLOCKLIST_COLUMNS if c != "batch_id"]), batch_id)
     written = table.rows(rows.sparkSession).select(*BLOCKLIST_COLUMNS)
     merged = current_versions(history.select(*BLOCKLIST_COLUMNS).unionByName(written))
-    return write_version(merged, f"{sink}/current")
+    return replace_table(merged, f"{sink}/current")
 
 
 def new_blocklist_rows(features: DataFrame) -> DataFrame:

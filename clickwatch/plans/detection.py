@@ -23,7 +23,7 @@ from clickwatch.functions.timefuncs import usable_time
 from clickwatch.operators import features as feat
 from clickwatch.operators.ranking import rank_by, top_k
 from clickwatch.operators.rules import alert_order, alerts, flag_rules
-from clickwatch.sinks.tables import write_version
+from clickwatch.sinks.tables import replace_table
 from clickwatch.sources.events import click_events, events_as_clicks as adapt_events
 from clickwatch.sources.tables import read_table
 from clickwatch.workspace import new_folder
@@ -85,15 +85,13 @@ def rule_click_view_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backfill_alerts(events: DataFrame, path: str, config: DetectorConfig = STANDARD) -> DataFrame:
-    """Write the detector's alerts over ``events`` as the new content of the table at ``path``.
+    """Write the detector's alerts over ``events`` as the whole content of the table folder ``path``.
 
-    Each run adds a version of the table (read the current one with
-    ``read_latest_version``), so a rerun replaces the content without
-    deleting earlier files. Returns this run's version in alert order
-    (busiest, newest, ip).
+    A rerun replaces the alerts of the run before. Returns the table in alert
+    order (busiest, newest, ip).
     """
     result = alerts(feat.window_features(events, config), config)
-    return write_version(result, path).orderBy(*alert_order())
+    return replace_table(result, path).orderBy(*alert_order())
 
 
 def batch_backfill_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

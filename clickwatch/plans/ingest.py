@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from clickwatch.functions.payload import event_json, parse_events
 from clickwatch.functions.timefuncs import usable_time
-from clickwatch.sinks.tables import latest_version, new_version, write_table
+from clickwatch.sinks.tables import replace_table, write_table
 from clickwatch.sinks.topics import partition_for, publish
-from clickwatch.sources.events import EVENT_SCHEMA, as_events, click_events
+from clickwatch.sources.events import as_events, click_events
 from clickwatch.sources.kafka import decode_records, decoded_text
 from clickwatch.sources.logs import parse_log_lines
 from clickwatch.sources.tables import read_table
@@ -177,21 +177,12 @@ def topic_sink_records(spark: SparkSession, data_dir: str, brokers: str | None =
 
 
 def export_json_log(events: DataFrame, folder: str) -> DataFrame:
-    """Write events as a JSON Lines log and read them back with the fixed schema.
+    """Write events as the JSON Lines log in ``folder`` and read them back with the fixed schema.
 
-    Each export is a new ``version=...`` folder under ``folder``, the latest
-    one replacing earlier exports for ``read_json_log``; nothing is deleted.
+    An export replaces an earlier one in the same folder.
     """
-    target = new_version(folder)
-    events.select(F.col("unix_time"), F.col("category_id"), F.col("ip"), F.col("type")).write.mode(
-        "errorifexists"
-    ).option("ignoreNullFields", "true").json(target)
-    return read_json_log(events.sparkSession, folder)
-
-
-def read_json_log(spark: SparkSession, folder: str) -> DataFrame:
-    """The events of the latest export to ``folder``."""
-    return as_events(spark.read.schema(EVENT_SCHEMA).json(latest_version(spark, folder)))
+    lines = events.select("unix_time", "category_id", "ip", "type")
+    return as_events(replace_table(lines, folder, "json", ignoreNullFields="true"))
 
 
 def json_log_export(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,7 @@
 """Table writes that never delete what is already at their target.
 
-One-shot outputs go to a path that must not exist yet. A table that each
-run replaces is kept as versions: every run writes a new ``version=...``
-folder under the table path and readers take the newest finished one, so a
-rerun replaces the table's content, also with no rows at all, without
-removing the earlier run's files.
+One-shot outputs go to a path that must not exist yet. A table that each run
+replaces keeps its folder: see ``replace_table``.
 """
 
 from __future__ import annotations
@@ -23,30 +20,42 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def new_version(path: str) -> str:
-    """A fresh version folder under ``path``; versions sort by creation time."""
-    return f"{path.rstrip('/')}/version={int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+def replace_table(df: DataFrame, path: str, source: str = "parquet", **options: str) -> DataFrame:
+    """Make ``df`` the only content of the table folder ``path`` and return the table read back.
 
-
-def latest_version(spark: SparkSession, path: str) -> str:
-    """The folder of the newest version under ``path`` whose write finished."""
-    jvm = spark.sparkContext._jvm
-    folder = jvm.org.apache.hadoop.fs.Path(path)
-    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    finished = files.globStatus(jvm.org.apache.hadoop.fs.Path(folder, "version=*/_SUCCESS"))
-    if not finished:
-        raise ValueError(f"no version has been written to {path}")
-    return max(status.getPath().getParent().toString() for status in finished)
-
-
-def write_version(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as the newest version of the table at ``path``; return that version."""
-    return write_table(df, new_version(path))
-
-
-def read_latest_version(spark: SparkSession, path: str) -> DataFrame:
-    """The newest version of a versioned table."""
-    return spark.read.parquet(latest_version(spark, path))
+    Any reader of the folder sees the new rows only. The files of an earlier
+    run are renamed into a hidden ``_replaced-...`` folder beside them, where
+    readers do not look; delete those folders when nobody needs them. A folder
+    that holds anything but files written by Spark is refused. The rows are
+    written in full before the first file is renamed, but a reader that lists the
+    folder during the renames may see a part of them.
+    """
+    spark = df.sparkSession
+    files, folder, path_of = _folder(spark, path)
+    foreign = [f.getName() for f in _visible(files, folder) if not f.getName().startswith("part-")]
+    if foreign:
+        raise ValueError(f"{path} holds more than a table: {foreign[0]}")
+    run = f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+    staged, replaced = path_of(folder, f"_next-{run}"), path_of(folder, f"_replaced-{run}")
+    df.write.format(source).options(**options).save(staged.toString())
+    earlier = _visible(files, folder)
+    if earlier:
+        files.mkdirs(replaced)
+    for moved, target in [(f, replaced) for f in earlier] + [(f, folder) for f in _visible(files, staged)]:
+        if not files.rename(moved, path_of(target, moved.getName())):
+            raise OSError(f"could not move {moved.toString()} to {target.toString()}")
+    return spark.read.schema(df.schema).format(source).load(path)
+
+
+def _folder(spark: SparkSession, path: str):
+    path_of = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    return path_of(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path_of(path), path_of
+
+
+def _visible(files, folder) -> list:
+    """What a reader of the folder sees: names that begin with a dot or an underscore are hidden."""
+    found = files.listStatus(folder) if files.exists(folder) else []
+    return [status.getPath() for status in found if status.getPath().getName()[0] not in "._"]
 
 
 def write_with_quarantine(df: DataFrame, folder: str, reason_col: str) -> DataFrame:

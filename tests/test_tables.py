@@ -3,19 +3,25 @@ from pyspark.errors import AnalysisException
 
 from clickwatch.plans.detection import ALERTS_SQL, backfill_alerts
 from clickwatch.plans.detection import reject_reasons
-from clickwatch.plans.ingest import export_json_log, read_json_log
-from clickwatch.sinks.tables import read_latest_version, write_table, write_with_quarantine
+from clickwatch.plans.ingest import export_json_log
+from clickwatch.sinks.tables import replace_table, write_table, write_with_quarantine
 from clickwatch.sources import click_events
 from tests.compare import assert_same_rows, duck
 
 
-def test_rerun_backfill_replaces_the_current_version(spark, small_dir, odd_dir, tmp_path):
+def test_rerun_backfill_replaces_the_table(spark, small_dir, odd_dir, tmp_path):
     table = str(tmp_path / "alerts")
     backfill_alerts(click_events(spark, small_dir), table)
-    assert_same_rows(read_latest_version(spark, table), duck(small_dir), ALERTS_SQL)
+    assert_same_rows(spark.read.parquet(table), duck(small_dir), ALERTS_SQL)
     backfill_alerts(click_events(spark, odd_dir), table)
-    assert_same_rows(read_latest_version(spark, table), duck(odd_dir), ALERTS_SQL)
-    assert spark.read.parquet(table).select("version").distinct().count() == 2
+    assert_same_rows(spark.read.parquet(table), duck(odd_dir), ALERTS_SQL)
+
+
+def test_folders_with_other_content_are_refused(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("mine")
+    with pytest.raises(ValueError):
+        replace_table(spark.range(3), str(tmp_path))
+    assert [f.name for f in tmp_path.iterdir()] == ["notes.txt"]
 
 
 def test_one_shot_write_refuses_an_existing_path(spark, tmp_path):
@@ -32,7 +38,7 @@ def test_rerun_without_alerts_leaves_an_empty_table(spark, small_dir, tmp_path):
     events = click_events(spark, small_dir)
     assert backfill_alerts(events, table).count() > 0
     backfill_alerts(events.where("false"), table)
-    assert read_latest_version(spark, table).count() == 0
+    assert spark.read.parquet(table).count() == 0
 
 
 def test_second_json_export_replaces_the_first(spark, tmp_path):
@@ -40,7 +46,8 @@ def test_second_json_export_replaces_the_first(spark, tmp_path):
     schema = "ip string, unix_time bigint, type string, category_id int"
     export_json_log(spark.createDataFrame([("a", 1, "click", 5), ("b", 2, None, None)], schema), folder)
     export_json_log(spark.createDataFrame([("c", 3, "view", 6)], schema), folder)
-    assert [tuple(r) for r in read_json_log(spark, folder).collect()] == [("c", 3, "view", 6)]
+    assert [tuple(r) for r in spark.read.schema(schema).json(folder).collect()] == [("c", 3, "view", 6)]
+    assert [r.value for r in spark.read.text(folder).collect()] == ['{"unix_time":3,"category_id":6,"ip":"c","type":"view"}']
     assert export_json_log(spark.createDataFrame([], schema), folder).count() == 0
 
 
