@@ -11,7 +11,7 @@ typed read then happens in the JVM, with no Python in the path.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # The four event fields, in the order of the fixed event schema.
@@ -36,6 +36,16 @@ def strip_framing(text: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(text, _LEADING_FRAME, ""), _TRAILING_FRAME, "")
 
 
+def _raw_fields(body: Column) -> Column:
+    """The event fields as variants, which keep the JSON type of each value.
+
+    A key may come twice inside a value that is not read any further. Spark
+    allows that by a setting of the session only, so it is switched on here.
+    """
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return F.from_json(body, _RAW_SCHEMA, _JSON_OPTIONS)
+
+
 def _typed_string(v: Column) -> Column:
     return F.when(F.schema_of_variant(v) == "STRING", F.variant_get(v, "$", "string"))
 
@@ -65,7 +75,7 @@ def parse_events(df: DataFrame, text: Column, keep: tuple[str, ...] = ()) -> Dat
     below it and trigger a second parse.
     """
     stripped = df.select(*keep, strip_framing(text).alias("_body"))
-    raw = stripped.select(*keep, "_body", F.from_json(F.col("_body"), _RAW_SCHEMA, _JSON_OPTIONS).alias("_raw"))
+    raw = stripped.select(*keep, "_body", _raw_fields(F.col("_body")).alias("_raw"))
     return raw.select(*keep, F.inline(F.array(_typed_fields(F.col("_raw"), F.col("_body")))))
 
 
@@ -77,8 +87,7 @@ def parse_event_text(text: Column) -> Column:
     fields are null. Text after the first object is ignored.
     """
     body = strip_framing(text)
-    raw = F.from_json(body, _RAW_SCHEMA, _JSON_OPTIONS)
-    return _typed_fields(raw, body)
+    return _typed_fields(_raw_fields(body), body)
 
 
 def is_valid_utf8_bytes(value: Column) -> Column:

@@ -2,9 +2,11 @@
 
 ``session_bursts`` splits each address's traffic into bursts: runs of
 requests with no gap longer than ``gap_s`` seconds. Events are first
-compacted to one row per (address, second), combined map-side, so a
-flooding address contributes at most one row per second of traffic to the
-per-address ordering, whatever its request volume.
+compacted to one row per (address, second), combined map-side. Seconds are
+joined to runs within blocks of an hour, then the runs of all blocks are joined
+where they touch. So no task sorts all the traffic of an address, only its runs.
+
+``burst_detector`` judges those bursts by rate, length and category spread.
 
 ``alert_evidence`` lists the event types and categories behind each alert;
 only events of flagged groups are collected, found by a semi-join of the
@@ -16,14 +18,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickwatch.config import STANDARD
+from clickwatch.config import STANDARD, DetectorConfig
 from clickwatch.functions.labels import label_match
-from clickwatch.functions.timefuncs import MAX_EPOCH_S, usable_time
+from clickwatch.functions.timefuncs import MAX_EPOCH_S, floor_to, usable_time
 from clickwatch.operators.features import assign_windows, evidence_lists
 from clickwatch.plans.detection import ALERTS_SQL, standard_alerts
 from clickwatch.sources.events import click_events
 
 BURST_GAP_S = 30
+BLOCK_S = 3600
+
+
+def _joined(spans: DataFrame, keys: list[str], gap_s: int) -> DataFrame:
+    """Spans (first, last, n, c, v, cats) of the same ``keys`` at most ``gap_s`` apart, made one."""
+    order = Window.partitionBy(*keys).orderBy("first")
+    starts = F.coalesce(F.col("first") - F.lag("last").over(order) > gap_s, F.lit(True)).cast("int")
+    numbered = spans.withColumn("_new", starts).withColumn(
+        "_burst", F.sum("_new").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    return numbered.groupBy(*keys, "_burst").agg(
+        F.min("first").alias("first"), F.max("last").alias("last"),
+        *[F.sum(c).alias(c) for c in ("n", "c", "v")],
+        F.array_distinct(F.flatten(F.collect_list("cats"))).alias("cats"),
+    ).drop("_burst")
 
 
 def bursts(events: DataFrame, gap_s: int = BURST_GAP_S) -> DataFrame:
@@ -35,22 +51,12 @@ def bursts(events: DataFrame, gap_s: int = BURST_GAP_S) -> DataFrame:
         F.count_if(label_match("type", STANDARD.denominator)).alias("v"),
         F.collect_set("category_id").alias("cats"),
     )
-    order = Window.partitionBy("ip").orderBy("unix_time")
-    gap = F.col("unix_time") - F.lag("unix_time").over(order)
-    starts = F.when(gap.isNull() | (gap > gap_s), 1).otherwise(0)
-    numbered = per_second.withColumn("_new", starts).withColumn(
-        "_burst", F.sum("_new").over(order.rowsBetween(Window.unboundedPreceding, 0))
-    )
-    out = numbered.groupBy("ip", "_burst").agg(
-        F.min("unix_time").alias("burst_start"),
-        F.max("unix_time").alias("burst_end"),
-        F.sum("n").alias("events"),
-        F.size(F.array_distinct(F.flatten(F.collect_list("cats")))).alias("categories"),
-        F.sum("c").alias("clicks"),
-        F.sum("v").alias("views"),
-    )
-    return out.select("ip", "burst_start", "burst_end", (F.col("burst_end") - F.col("burst_start")).alias("duration_s"),
-                      "events", "categories", "clicks", "views")
+    seconds = per_second.withColumnsRenamed({"unix_time": "first"}).withColumn("last", F.col("first"))
+    blocked = seconds.withColumn("block", F.floor(F.col("first") / BLOCK_S))
+    within = _joined(blocked, ["ip", "block"], gap_s).drop("block")
+    return _joined(within, ["ip"], gap_s).select(
+        "ip", F.col("first").alias("burst_start"), F.col("last").alias("burst_end"), (F.col("last") - F.col("first")).alias("duration_s"),
+        F.col("n").alias("events"), F.size("cats").alias("categories"), F.col("c").alias("clicks"), F.col("v").alias("views"))
 
 
 def session_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,6 +64,29 @@ def session_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     return bursts(click_events(spark, data_dir))
 
 
+def flagged_bursts(found: DataFrame, alerts: DataFrame, config: DetectorConfig = STANDARD) -> DataFrame:
+    """Bursts that break the rate and category rules over at least a window's length.
+
+    ``window_alerts`` counts the alerts of the same address whose window
+    overlaps the burst: 0 means that the windowed detector saw nothing.
+    """
+    rate = F.col("events") * config.window_s > config.max_events * F.col("duration_s")
+    flagged = found.where(F.col("ip").isNotNull() & (F.col("duration_s") >= config.window_s) & rate
+                          & (F.col("categories") > config.max_categories))
+    # Windows begin at multiples of the slide, so the overlapping ones can be listed and looked up.
+    first = floor_to(F.col("burst_start") - config.window_s, config.slide_s) + config.slide_s
+    starts = F.sequence(first, floor_to(F.col("burst_end"), config.slide_s), F.lit(config.slide_s).cast("bigint"))
+    keys = ["ip", "burst_start", "burst_end", "duration_s", "events", "categories"]
+    windows = flagged.select(*keys[:-1], F.col("categories").cast("bigint").alias("categories"), F.explode(starts).alias("utime_start"))
+    seen = alerts.select("ip", "utime_start", F.lit(1).alias("alert"))
+    return windows.join(seen, ["ip", "utime_start"], "left").groupBy(*keys).agg(F.count("alert").alias("window_alerts"))
+
+
+def burst_detector(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fast, long and wide request bursts, as a second opinion on the standard detector."""
+    return flagged_bursts(bursts(click_events(spark, data_dir)), standard_alerts(spark, data_dir))
+
+
 def alert_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each standard alert with the sorted event types and categories of its window."""
     alerts = standard_alerts(spark, data_dir)
@@ -86,6 +115,12 @@ SELECT s.ip, min(s.t) AS burst_start, max(s.t) AS burst_end, max(s.t) - min(s.t)
 FROM s JOIN g ON s.ip IS NOT DISTINCT FROM g.ip AND s.t = g.t
 GROUP BY s.ip, g.burst"""
 
+BURST_DETECTOR_SQL = f"""
+WITH b AS ({SESSION_BURSTS_SQL}), a AS ({ALERTS_SQL})
+SELECT ip, burst_start, burst_end, duration_s, events, categories::BIGINT AS categories,
+       (SELECT count(*) FROM a WHERE a.ip = b.ip AND a.utime_start <= b.burst_end AND a.utime_end > b.burst_start) AS window_alerts
+FROM b WHERE ip IS NOT NULL AND duration_s >= 120 AND events * 120 > 59 * duration_s AND categories > 15"""
+
 ALERT_EVIDENCE_SQL = f"""
 WITH a AS ({ALERTS_SQL}),
 w AS (SELECT e.ip, e.type, e.category_id, (e.unix_time // 60 - r.i) * 60 AS utime_start

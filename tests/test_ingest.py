@@ -2,6 +2,7 @@ import json
 from collections import Counter
 
 from clickwatch.plans import ingest as ig
+from clickwatch.sources.logs import parse_log_lines
 from tests import brute
 from tests.compare import assert_same_rows, duck, rows_of_spark
 
@@ -153,3 +154,10 @@ def test_sql_stated_jobs(spark, odd_dir):
     assert_same_rows(ig.kafka_partition_summary(spark, odd_dir), con, ig.KAFKA_PARTITION_SUMMARY_SQL)
     assert_same_rows(ig.json_log_export(spark, odd_dir), con, ig.JSON_LOG_EXPORT_SQL)
     assert_same_rows(ig.log_relay_to_topic(spark, odd_dir), con, ig.LOG_RELAY_TO_TOPIC_SQL)
+
+
+def test_repeated_key_inside_a_value_keeps_the_other_fields(spark):
+    # Made-up lines for the test.
+    lines = spark.createDataFrame([('{"ip":"a","type":{"k":1,"k":2},"unix_time":5}',)], "line string")
+    row = parse_log_lines(lines, keep=()).first()
+    assert (row.ip, row.unix_time, row.type, row.is_object) == ("a", 5, None, True)
