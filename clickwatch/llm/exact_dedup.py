@@ -14,30 +14,29 @@ one digest are grouped by the texts themselves.
 
 from __future__ import annotations
 
-import hashlib
 from contextlib import contextmanager
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from clickwatch.llm.tables import documents, located, stored
 from clickwatch.workspace import new_folder
 
-#: State on disk, without space reserved ahead for each of many small partitions.
+#: State on disk, without space reserved ahead for each of many small partitions. All stores of an
+#: executor share one memory limit, since their memory lies outside the Java heap.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "200",
 }
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 HIT_SALTS = 32
 
 
-@F.pandas_udf(StringType())
-def text_digest(text: pd.Series) -> pd.Series:
-    """SHA-256 (hex) of a binary text with A-Z lower-cased; null counts as empty."""
-    return text.map(lambda t: hashlib.sha256((t or b"").lower()).hexdigest())
+def text_digest(text: Column) -> Column:
+    """SHA-256 (hex) of a text with A-Z lower-cased; null counts as empty."""
+    return F.sha2(_normal(text).cast("binary"), 256)
 
 
 def digest_state(prints: DataFrame) -> DataFrame:
@@ -90,7 +89,7 @@ def exact_duplicates(docs: DataFrame, digest: Column | None = None) -> DataFrame
     """
     spark = docs.sparkSession
     rows = located(docs.select("doc_id", F.col("text").cast("binary").alias("text")))
-    rows = rows.withColumn("digest", text_digest("text") if digest is None else digest)
+    rows = rows.withColumn("digest", text_digest(F.col("text")) if digest is None else digest)
     prints = stored(rows.drop("text"), "text-digests")
     stream = spark.readStream.schema(prints.schema).parquet(prints.inputFiles()[0].rsplit("/", 1)[0])
     target = new_folder(spark, "digest-states")
