@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from clickwatch.config import STANDARD, DetectorConfig
 from clickwatch.functions.labels import label_match, safe_ratio
 from clickwatch.functions.timefuncs import usable_time
-from clickwatch.operators.features import assign_windows, window_features
+from clickwatch.operators.features import assign_windows, feature_aggregates
 from clickwatch.operators.rules import flagged_condition
 from clickwatch.sinks.tables import write_table
 from clickwatch.sources.kafka import decode_records
@@ -21,19 +21,19 @@ from clickwatch.sources.tables import read_table
 from clickwatch.workspace import new_folder
 
 
-def first_detection(records: DataFrame, config: DetectorConfig = STANDARD) -> DataFrame:
-    """The first moment at which the records of a (window, ip) group break all rules, where there is one.
+def busy_windows(windowed: DataFrame, config: DetectorConfig = STANDARD) -> DataFrame:
+    """Windows with more events and categories than the limits, and when all rules first held.
 
-    ``records`` holds the event columns and ``timestamp``. Records of equal
-    timestamp count together. Returns utime_start, ip, detected_at, delay_s
-    (whole seconds since the window began) and still_flagged (whether the
-    rules hold over all records). Event and category counts only grow, so just
-    the few groups that end above both limits are replayed record by record.
+    ``windowed`` holds the event columns, ``timestamp`` and ``utime_start``, a row
+    for each window of a record. Records of equal timestamp count together.
+    Returns utime_start, ip, detected_at (null if the rules never held together)
+    and still_flagged (whether they hold over all records). Event and category
+    counts only grow, so just these few groups are replayed record by record.
     """
-    features = window_features(records, config)
+    features = windowed.groupBy("utime_start", "ip").agg(*feature_aggregates(config)).withColumn(
+        "ratio", safe_ratio(F.col("clicks"), F.col("views")))
     busy = features.where((F.col("cnt") > config.max_events) & (F.col("uniq_cnt") > config.max_categories)).select(
         F.col("utime_start").alias("busy_start"), F.col("ip").alias("busy_ip"), flagged_condition(config).alias("still_flagged"))
-    windowed = assign_windows(records.select("ip", "unix_time", "type", "category_id", "timestamp"), config.window_s, config.slide_s)
     rows = windowed.join(busy, (F.col("utime_start") == F.col("busy_start")) & F.col("ip").eqNullSafe(F.col("busy_ip")))
 
     group = Window.partitionBy("utime_start", "ip")
@@ -46,10 +46,20 @@ def first_detection(records: DataFrame, config: DetectorConfig = STANDARD) -> Da
         safe_ratio(F.count_if(label_match("type", config.numerator)).over(so_far),
                    F.count_if(label_match("type", config.denominator)).over(so_far)).alias("ratio"),
     )
-    detected = running.where(flagged_condition(config)).groupBy("utime_start", "ip", "still_flagged").agg(
-        F.min("timestamp").alias("detected_at"))
+    detected_at = F.min(F.when(flagged_condition(config), F.col("timestamp"))).alias("detected_at")
+    return running.groupBy("utime_start", "ip", "still_flagged").agg(detected_at).select(
+        "utime_start", "ip", "detected_at", "still_flagged")
+
+
+def first_detection(records: DataFrame, config: DetectorConfig = STANDARD) -> DataFrame:
+    """The first moment at which the records of a (window, ip) group break all rules, where there is one.
+
+    ``records`` holds the event columns and ``timestamp``. Returns utime_start,
+    ip, detected_at, delay_s (whole seconds since the window began) and still_flagged.
+    """
+    found = busy_windows(assign_windows(records, config.window_s, config.slide_s), config)
     delay = F.unix_seconds("detected_at") - F.col("utime_start")
-    return detected.select("utime_start", "ip", "detected_at", delay.alias("delay_s"), "still_flagged")
+    return found.where(F.col("detected_at").isNotNull()).select("utime_start", "ip", "detected_at", delay.alias("delay_s"), "still_flagged")
 
 
 def timed_records(spark: SparkSession, data_dir: str) -> DataFrame:

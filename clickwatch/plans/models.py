@@ -10,6 +10,7 @@ scoring are Spark ML pipelines, so they run distributed like the other jobs.
 from __future__ import annotations
 
 import json
+from functools import reduce
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -80,17 +81,23 @@ def held_out_fifth(ip: F.Column, seed: int) -> F.Column:
     return F.pmod(F.xxhash64(ip, F.lit(seed)), F.lit(5)) == 0
 
 
-def train_bot_classifier(features: DataFrame, labels: DataFrame, model_path: str, seed: int = 17):
+def classifier(columns: tuple[str, ...] = FEATURES) -> Pipeline:
+    """Logistic regression of ``label`` on standardised ``columns``."""
+    assembler = VectorAssembler(inputCols=list(columns), outputCol="raw_features")
+    scaler = StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True)
+    return Pipeline(stages=[assembler, scaler, LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=200)])
+
+
+def train_bot_classifier(features: DataFrame, labels: DataFrame, model_path: str, seed: int = 17,
+                         columns: tuple[str, ...] = FEATURES):
     """Fit on labelled addresses outside the held-out fifth, save the model, score everyone.
 
-    Returns (scores, held-out ROC AUC or None when the held-out set lacks a class).
+    ``columns`` names the features to learn from. Returns (scores, held-out
+    ROC AUC or None when the held-out set lacks a class).
     """
     labelled = features.join(labels.select("ip", F.col("is_bot").cast("double").alias("label")), "ip")
     labelled = labelled.withColumn("held_out", held_out_fifth(F.col("ip"), seed))
-    assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="raw_features")
-    scaler = StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True)
-    model = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=200)
-    fitted = Pipeline(stages=[assembler, scaler, model]).fit(labelled.where(~F.col("held_out")))
+    fitted = classifier(columns).fit(labelled.where(~F.col("held_out")))
     fitted.write().save(model_path)
     held = fitted.transform(labelled.where(F.col("held_out")))
     classes = held.agg(F.count_if(F.col("label") == 1).alias("bots"), F.count_if(F.col("label") == 0).alias("humans")).first()
@@ -122,6 +129,32 @@ def bot_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores
 
 
+def label_suspicion(features: DataFrame, labels: DataFrame, columns: tuple[str, ...] = FEATURES, folds: int = 5,
+                    seed: int = 17) -> DataFrame:
+    """How far the traffic of each labelled address speaks against its label: ip, is_bot, suspicion in [0, 1].
+
+    The addresses are dealt into ``folds`` by their hash. Each fold is scored by
+    a model of the others, so no label takes part in its own judgement. With
+    nothing else to learn from, an address gets 0.5.
+    """
+    labelled = features.join(labels.select("ip", "is_bot"), "ip").withColumn("label", F.col("is_bot").cast("double"))
+    fold = F.pmod(F.xxhash64(F.col("ip"), F.lit(seed)), F.lit(folds))
+    labelled = write_table(labelled.withColumn("fold", fold), new_folder(features.sparkSession, "labelled-features"))
+    judged = []
+    for k in range(folds):
+        own, others = labelled.where(F.col("fold") == k), labelled.where(F.col("fold") != k)
+        judged.append(own.select("ip", F.lit(0.5).alias("bot_score")) if others.isEmpty() else score(classifier(columns).fit(others), own))
+    scores = reduce(DataFrame.unionByName, judged)
+    return labelled.select("ip", "is_bot").join(scores, "ip").select(
+        "ip", "is_bot", F.when(F.col("is_bot"), 1 - F.col("bot_score")).otherwise(F.col("bot_score")).alias("suspicion"))
+
+
+def suspect_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labels to review first, before the next model learns from them."""
+    features = write_table(ip_features(click_events(spark, data_dir)), new_folder(spark, "ip_features"))
+    return label_suspicion(features, latest_labels(read_table(spark, data_dir, "ip_labels")))
+
+
 def behaviour_clusters(features: DataFrame, k: int = 6, seed: int = 7) -> DataFrame:
     """k-means over standardised traffic features: (ip, cluster, features...)."""
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="raw_features")

@@ -47,7 +47,7 @@ class FolderTopic:
 class KafkaTopic:
     """A live topic with the same micro-batch interface as ``FolderTopic``.
 
-    Records need a ``value`` column and may carry ``key`` and ``partition``.
+    Records need a ``value`` column and may carry ``key``, ``partition`` and ``headers``.
     Kafka itself is at-least-once under replays, so consumers keep the
     latest record per key, as the alert and relay records are designed for.
     """
@@ -58,5 +58,5 @@ class KafkaTopic:
         self.acks = acks
 
     def write(self, records: DataFrame, batch_id: int) -> None:
-        cols = [c for c in ("key", "value", "partition") if c in records.columns]
+        cols = [c for c in ("key", "value", "partition", "headers") if c in records.columns]
         publish(records.select(*cols), self.brokers, self.topic, self.acks)

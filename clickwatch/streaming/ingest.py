@@ -9,7 +9,7 @@ stops, restarts and replays every input row is in exactly one output once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 
@@ -57,11 +57,25 @@ class QuarantineIngest:
         return self.quarantine.rows(spark).drop("batch_id")
 
 
+def numbered_lines(lines: DataFrame) -> DataFrame:
+    """Lines of whole files (file_name, block_start, line) with their ``line_no``, counted from 1.
+
+    A task reads the lines of a block in order, so its row ids order them. A
+    file is never split over micro-batches, so a line keeps its number when its
+    batch is read again.
+    """
+    order = Window.partitionBy("file_name").orderBy("block_start", "line_at")
+    placed = lines.withColumn("line_at", F.monotonically_increasing_id())
+    return placed.select("file_name", F.row_number().over(order).cast("bigint").alias("line_no"), "line")
+
+
 class LineRelay:
     """Micro-batch writer: every line unchanged to the topics, and a second copy to a log table.
 
     Lines keep their order within a file; the files spread over the topic's
-    ``partitions``.
+    ``partitions``. Each record carries its file and line number as headers.
+    A restart may publish a batch again; consumers keep one record per file
+    and line (see ``first_copies``). The log holds every line once.
     """
 
     durable = True
@@ -72,12 +86,21 @@ class LineRelay:
         self.topics = topics
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        # A task reads the lines of a block in order, so its row ids order them.
-        lines = batch.withColumn("line_at", F.monotonically_increasing_id())
-        records = relay_records(lines, ("block_start", "line_at"), partitions=self.partitions)
+        lines = batch if "line_no" in batch.columns else numbered_lines(batch)
+        headers = F.array(*[F.struct(F.lit(name).alias("key"), F.col(name).cast("string").cast("binary").alias("value"))
+                            for name in ("file_name", "line_no")])
+        records = relay_records(lines, partitions=self.partitions).withColumn("headers", headers)
         for topic in self.topics:
             topic.write(records, batch_id)
-        self.log.write(batch.select("file_name", "line"), batch_id)
+        self.log.write(lines.select("file_name", "line_no", "line"), batch_id)
+
+    def read_log(self, spark: SparkSession) -> DataFrame:
+        return self.log.rows(spark).drop("batch_id")
+
+
+def first_copies(records: DataFrame) -> DataFrame:
+    """Relayed ``records`` without those that a restart published again: one per file_name and line_no."""
+    return records.select("file_name", "line_no", "topic", "partition", "value").dropDuplicates(["file_name", "line_no"])
 
 
 def start_ingest(stream: DataFrame, writer: QuarantineIngest | LineRelay, checkpoint: str, available_now: bool = False,

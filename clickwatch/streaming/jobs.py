@@ -21,7 +21,7 @@ from clickwatch.sources.kafka import decode_records
 from clickwatch.sources.logs import parse_log_lines
 from clickwatch.sources.tables import stream_table
 from clickwatch.streaming.detection import UPDATE_COLUMNS, run_to_end, start_detection
-from clickwatch.streaming.ingest import QuarantineIngest, start_ingest
+from clickwatch.streaming.ingest import LineRelay, QuarantineIngest, first_copies, start_ingest
 from clickwatch.streaming.sinks import BlocklistSink, SnapshotSink, VersionedSink, fan_out
 from clickwatch.workspace import new_folder
 
@@ -174,6 +174,15 @@ def kafka_ingest_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
                                      "event_time")
 
 
+def live_log_relay(spark: SparkSession, data_dir: str, partitions: int = 8) -> DataFrame:
+    """Log lines relayed to the click topic as they arrive, with a log copy; returns the topic's records."""
+    folder = new_folder(spark, "live_relay")
+    topic = FolderTopic(f"{folder}/topic")
+    run_to_end(start_ingest(stream_table(spark, data_dir, "log_lines"), LineRelay(f"{folder}/log", partitions, topic),
+                            f"{folder}/checkpoint", available_now=True, query_name="live_log_relay"))
+    return first_copies(topic.read(spark))
+
+
 class LineCopy:
     """Micro-batch writer of (file_name, line_no, line) copies under the batch id."""
 
