@@ -34,6 +34,7 @@ ITERATIONS = 5
 TRAINING_RUN = 512
 SCORED_WORDS, TRAINED_WORDS = 1 << 20, 1 << 18
 COUNTED_AT_ONCE = 300_000
+KNOWN_CLASSES = 300_000
 END = b""
 
 
@@ -62,6 +63,23 @@ class Vocabulary:
         return len(self.own) + zlib.crc32(word[-3:]) % SHARED_CLASSES if known is None else known
 
 
+class WordClasses(dict):
+    """Class of every word that a task meets, worked out once for each while there is room."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        super().__init__(vocabulary.own)
+        self.vocabulary = vocabulary
+
+    def __missing__(self, word: bytes) -> int:
+        found = self.vocabulary.class_of(word)
+        if len(self) < KNOWN_CLASSES:
+            self[word] = found
+        return found
+
+    def of(self, words: list[bytes]) -> np.ndarray:
+        return np.fromiter(map(self.__getitem__, words), dtype=np.uint16, count=len(words))
+
+
 def learn_words(texts: DataFrame) -> tuple[DataFrame, Vocabulary]:
     """Counts of all training words (word, c), and the vocabulary made from them."""
 
@@ -185,10 +203,9 @@ def train(texts: DataFrame, vocabulary: Vocabulary, states: int = STATES, iterat
     """Baum-Welch over every word of ``texts`` (text)."""
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        classes = WordClasses(vocabulary)
         for batch in batches:
-            yield pd.DataFrame({
-                "symbols": [np.array([vocabulary.class_of(w) for w in tokens(t)], dtype=np.uint16).tobytes() for t in batch["text"]]
-            })
+            yield pd.DataFrame({"symbols": [classes.of(tokens(t)).tobytes() for t in batch["text"]]})
 
     encoded = stored(texts.mapInPandas(encode, "symbols binary"), "word-classes")
     model = HiddenMarkov.initial(vocabulary.class_sizes, states)
@@ -252,11 +269,12 @@ def sequence_scores(docs: DataFrame, learn_from: Column, states: int = STATES, i
     logs = {w: float(np.log10(c + 0.5)) for w, c in vocabulary.counts.items()}
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        classes = WordClasses(vocabulary)
         for batch in batches:
             held, words, times, sums = [], [], [], []
             for text in batch.pop("text"):
                 found = tokens(text)
-                symbols = np.array([vocabulary.class_of(w) for w in found], dtype=np.uint16)
+                symbols = classes.of(found)
                 bag = Counter(found)
                 rare = [w for w in bag if w not in logs]
                 base = sum(n * logs[w] for w, n in bag.items() if w in logs)
