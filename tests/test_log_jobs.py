@@ -36,7 +36,7 @@ def test_relay_spreads_files_and_keeps_line_order(spark, tmp_path):
     logs = write_logs(tmp_path / "logs")
     topic = FolderTopic(str(tmp_path / "topic"))
     run_to_end(start_relay(spark, logs, topic, 4, str(tmp_path / "copy"), str(tmp_path / "cp"), available_now=True))
-    records = topic.read(spark).orderBy("file_name", "block_start", "line_at").collect()
+    records = topic.read(spark).orderBy("file_name", "line_no").collect()
     files = {}
     for r in records:
         files.setdefault((r.file_name, r.partition), []).append(bytes(r.value).decode())
