@@ -19,7 +19,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickwatch.llm.tables import documents, located, stored
+from clickwatch.llm.tables import documents, located, placed, stored, with_row_values
 from clickwatch.workspace import new_folder
 
 #: State on disk, without space reserved ahead for each of many small partitions. All stores of an
@@ -164,5 +164,6 @@ def exact_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keep_last_of_each(docs: DataFrame) -> DataFrame:
     """``docs`` with one row of each distinct text, the one with the largest doc_id."""
+    docs = placed(docs)
     dropped = exact_duplicates(docs).where("NOT kept").select("row_file", "row_at")
-    return located(docs).join(dropped, ["row_file", "row_at"], "left_anti").select(docs.columns)
+    return with_row_values(docs, dropped, "left_anti")

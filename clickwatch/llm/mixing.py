@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickwatch.llm.linear_text import fit
-from clickwatch.llm.tables import documents, located, stored
+from clickwatch.llm.tables import documents, free_name, located, placed, stored, with_row_values
 from clickwatch.llm.toxicity import labelled_sample, read_labels
 
 MAX_LABELLED = 10_000
@@ -116,6 +116,8 @@ def document_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def apply_mix(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` with each row repeated or left out as its rate says."""
-    changed = mix(docs, labelled_domains(labels)).where("copies != 1").select("row_file", "row_at", F.col("copies").alias("row_copies"))
-    times = F.expr("explode(array_repeat(0, coalesce(row_copies, 1)))").alias("row_copy")
-    return located(docs).join(changed, ["row_file", "row_at"], "left").select(*[F.col(f"`{c}`") for c in docs.columns], times).drop("row_copy")
+    docs = placed(docs)
+    times, copy = free_name(docs, "row_times"), free_name(docs, "row_copy")
+    changed = mix(docs, labelled_domains(labels)).where("copies != 1").select("row_file", "row_at", F.col("copies").alias(times))
+    repeats = F.explode(F.array_repeat(F.lit(0), F.coalesce(times, F.lit(1)))).alias(copy)
+    return with_row_values(docs, changed, "left").select("*", repeats).drop(times, copy)

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from clickwatch.llm.bagminhash import band_keys, signatures
 from clickwatch.llm.components import components
-from clickwatch.llm.tables import documents, located, stored
+from clickwatch.llm.tables import documents, located, placed, stored, with_row_values
 from clickwatch.llm.words import bags, mix, shingles, slices, word_hashes
 
 SLOTS = 80
@@ -237,5 +237,6 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
     """``docs`` without the rows that a near duplicate stands for."""
+    docs = placed(docs)
     dropped = near_duplicates(docs).where("NOT kept").select("row_file", "row_at")
-    return located(docs).join(dropped, ["row_file", "row_at"], "left_anti").select(docs.columns)
+    return with_row_values(docs, dropped, "left_anti")

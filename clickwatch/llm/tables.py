@@ -25,15 +25,42 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def located(docs: DataFrame) -> DataFrame:
-    """``docs`` with each row's place in storage: ``row_file`` (path) and ``row_at`` (position).
+def located(docs: DataFrame, file: str = "row_file", at: str = "row_at") -> DataFrame:
+    """``docs`` with each row's place in storage: columns ``file`` (path) and ``at`` (position).
 
     The place tells apart rows that are equal in every column. Rows that do
-    not come straight from Parquet files are stored first.
+    not come straight from Parquet files are stored first, so the places of
+    two calls agree only for a table that :func:`placed` returned. Columns of
+    ``docs`` with these two names are replaced.
     """
-    place = [F.col("_metadata.file_path").alias("row_file"), F.col("_metadata.row_index").alias("row_at")]
-    docs = docs.drop("row_file", "row_at")
+    docs = placed(docs)
+    own = docs.metadataColumn("_metadata")
+    return docs.withColumns({file: own["file_path"], at: own["row_index"]})
+
+
+def placed(docs: DataFrame) -> DataFrame:
+    """``docs`` itself if its rows come straight from Parquet files, otherwise a stored copy."""
     try:
-        return docs.select("*", *place)
+        docs.select(docs.metadataColumn("_metadata")["row_index"])
+        return docs
     except AnalysisException:
-        return stored(docs, "placed-rows").select("*", *place)
+        return stored(docs, "placed-rows")
+
+
+def free_name(docs: DataFrame, name: str) -> str:
+    """``name``, lengthened until no column of ``docs`` is called so."""
+    taken = {c.lower() for c in docs.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
+def with_row_values(docs: DataFrame, values: DataFrame, how: str) -> DataFrame:
+    """``docs``, a table from :func:`placed`, joined with ``values`` by ``row_file`` and ``row_at``.
+
+    The places are left out of the result. Columns of ``docs`` keep their
+    values whatever their names are; those of ``values`` must be free.
+    """
+    file, at = free_name(docs, "row_file"), free_name(docs, "row_at")
+    values = values.withColumnsRenamed({"row_file": file, "row_at": at})
+    return located(docs, file, at).join(values, [file, at], how).drop(file, at)

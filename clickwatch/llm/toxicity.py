@@ -79,14 +79,19 @@ def toxicity_scores(
     usable = labels.select("doc_id", F.col("toxic").alias("label"))
     if held_out is not None:
         usable = usable.where(~held_out)
-    model = fit(labelled_sample(docs, usable, max_labelled), 2, counterfactuals, counterfactual_weight)
+    scored = docs.withColumn("score", text_score(docs, usable, max_labelled, counterfactual_weight))
+    return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+
+
+def text_score(docs: DataFrame, labels: DataFrame, max_labelled: int, counterfactual_weight: float) -> Column:
+    """Toxicity of the column ``text``, learnt from the texts of ``docs`` that ``labels`` (doc_id, label) marks."""
+    model = fit(labelled_sample(docs, labels, max_labelled), 2, counterfactuals, counterfactual_weight)
 
     @F.pandas_udf("double")
     def score(text: pd.Series) -> pd.Series:
         return pd.Series(model.posteriors(text.tolist())[:, 1])
 
-    scored = docs.withColumn("score", score("text"))
-    return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+    return score("text")
 
 
 def read_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,6 +109,7 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", third().alias("held_out"), "score", "predicted")
 
 
-def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` without the rows predicted to be toxic."""
-    return toxicity_scores(docs.select("*"), labels).where("predicted = 0").select(docs.columns)
+def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """``docs`` without the rows whose toxicity reaches ``threshold``."""
+    usable = labels.select("doc_id", F.col("toxic").alias("label"))
+    return docs.where(text_score(docs, usable, MAX_LABELLED, COUNTERFACTUAL_WEIGHT) < threshold)
