@@ -23,7 +23,7 @@ MAX_LABELLED = 20_000
 COUNTERFACTUAL_WEIGHT = 10.0
 THRESHOLD = 0.7
 
-#: Words that name groups of people, by kind; members of a kind replace each other.
+#: Words that name groups of people in English, German, French and Spanish, by kind; members of a kind replace each other.
 IDENTITY_TERMS = (
     ("women", "men", "girls", "boys"),
     ("woman", "man", "girl", "boy"),
@@ -36,6 +36,24 @@ IDENTITY_TERMS = (
     ("immigrants", "refugees", "foreigners", "natives"),
     ("disabled", "blind", "deaf", "autistic"),
     ("old", "young", "elderly", "teenage"),
+    ("frauen", "männer", "mädchen", "jungen"),
+    ("muslime", "christen", "juden", "buddhisten", "atheisten", "katholiken"),
+    ("schwarze", "weiße", "asiaten", "araber"),
+    ("schwule", "lesben", "heterosexuelle"),
+    ("türken", "polen", "russen", "deutsche", "franzosen"),
+    ("flüchtlinge", "einwanderer", "ausländer", "einheimische"),
+    ("femmes", "hommes", "filles", "garçons"),
+    ("musulmans", "chrétiens", "juifs", "hindous", "bouddhistes", "athées", "catholiques"),
+    ("noirs", "blancs", "asiatiques", "arabes"),
+    ("gays", "lesbiennes", "hétérosexuels"),
+    ("turcs", "polonais", "russes", "allemands", "français"),
+    ("immigrés", "réfugiés", "étrangers"),
+    ("mujeres", "hombres", "chicas", "chicos"),
+    ("musulmanes", "cristianos", "judíos", "hindúes", "budistas", "ateos", "católicos"),
+    ("negros", "blancos", "asiáticos", "árabes"),
+    ("gais", "lesbianas", "heterosexuales"),
+    ("gitanos", "mexicanos", "rusos", "alemanes", "franceses"),
+    ("inmigrantes", "refugiados", "extranjeros"),
 )
 _OTHERS = {term: [t for t in kind if t != term] for kind in IDENTITY_TERMS for term in kind}
 _TERM = re.compile(r"\b(" + "|".join(sorted(_OTHERS, key=len, reverse=True)) + r")\b", re.IGNORECASE)

@@ -274,8 +274,8 @@ def test_toxicity_learns_words_but_not_groups(spark, docs):
 def test_rates_meet_the_targets(spark, docs, nothing):
     rows = [(n, [p, 1 - p]) for n, p in [(100, 0.99), (200, 0.98), (80, 0.02), (90, 0.1)] * 50]
     known = spark.createDataFrame(rows, "n_tokens long, posterior array<double>")
-    rate, totals, targets = mixing.fit_rates(known, np.array([0.9, 0.1]))
-    assert np.allclose(totals, targets, rtol=0.02) and known.where(rate < 0).isEmpty()
+    rated, totals, targets = mixing.fit_rates(known, np.array([0.9, 0.1]))
+    assert np.allclose(totals, targets, rtol=0.02) and rated.where("rate < 0").isEmpty()
     labelled = docs.where("doc_id < 6").select("doc_id", F.lit("clean").alias("domain"))
     assert mixing.mix(docs, labelled).count() == len(ROWS)
     assert mixing.mix(nothing, labelled).count() == 0
