@@ -27,7 +27,7 @@ COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 CORE = 0.75
 STEPS = 5
 LEAST_TEXTS = 100
-FALSE_ALARM = 1e-6
+FALSE_ALARM = 5e-5
 
 #: Prior words and characters per word that steady the mean word length of short texts.
 STEADY_WORDS, STEADY_LENGTH = 20, 5.5
@@ -130,7 +130,7 @@ def robust_estimates(points: DataFrame, size: int) -> DataFrame:
         estimate = stored(estimate, "estimates")
         ranked = points.join(estimate, "cell").withColumn("far", squared_distance(size))
         border = ranked.groupBy("cell").agg(F.percentile_approx("far", CORE, 1000).alias("border"))
-        core = ranked.join(border, "cell").where("far <= border")
+        core = ranked.join(stored(border, "core-borders"), "cell").where("far <= border")
         moments = core.groupBy("cell").agg(
             *[F.avg(f"x{i}").alias(f"m{i}") for i in dims],
             *[(F.covar_pop(f"x{i}", f"x{j}") * widen).alias(f"c{i}_{j}") for i in dims for j in range(i + 1)],
@@ -182,7 +182,8 @@ def quality_rules(docs: DataFrame, false_alarm: float = FALSE_ALARM) -> DataFram
     points = stored(points, "text-statistics")
     size = len(values)
     enough = points.where("NOT base_failed").groupBy("cell").agg(F.count("*").alias("n")).where(F.col("n") >= LEAST_TEXTS)
-    estimates = robust_estimates(points.where("NOT base_failed").join(enough.select("cell"), "cell", "left_semi"), size)
+    enough = stored(enough.select("cell"), "judged-cells")
+    estimates = robust_estimates(points.where("NOT base_failed").join(enough, "cell", "left_semi"), size)
     limit = math.sqrt(chi_square_limit(1 - false_alarm, size))
     judged = points.join(estimates, "cell", "left").withColumn("distance", F.sqrt(squared_distance(size)))
     usual = F.coalesce(F.col("distance") <= limit, F.lit(True))
