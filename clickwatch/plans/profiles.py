@@ -2,24 +2,18 @@
 
 The profile table is configuration, small by nature; it is read to the
 driver (its size checked) to build the plan. All valid profiles then run
-together: events are counted per (address, category, pane), the pane being
-the gcd of all slides, with map-side combining; each count is expanded into
-its windows under every profile (``window_s / slide_s`` rows per profile);
-and one aggregation keyed on (profile, window, ip) computes every profile's
-features. The event table is scanned once however many profiles there are.
+together: one pass of ``window_counts`` gives the groups of every window length
+in use, and each profile takes its features from them. The event table is
+scanned and shuffled once however many profiles there are.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickwatch.functions.labels import label_match, safe_ratio
-from clickwatch.functions.timefuncs import floor_to, usable_time
-from clickwatch.operators.features import distinct_count
+from clickwatch.functions.labels import safe_ratio
+from clickwatch.operators.features import window_counts
 from clickwatch.sources.events import click_events
 from clickwatch.sources.tables import read_table
 from clickwatch.workspace import new_folder
@@ -54,68 +48,25 @@ def checked_profiles(profiles: DataFrame) -> DataFrame:
     )
 
 
-def _label_columns(profiles: list) -> dict[str, str]:
-    """One count column per distinct label (compared lower-cased)."""
+def profile_features(events: DataFrame, profiles: list) -> DataFrame:
+    """Per (profile, window, ip): cnt, uniq_cnt, numerator/denominator counts, ratio.
+
+    Profiles with windows of the same length and slide share their groups.
+    """
     labels = {}
     for p in profiles:
         for label in (p.numerator, p.denominator):
             labels.setdefault(label.lower(), f"_label_{len(labels)}")
-    return labels
-
-
-def pane_counts(events: DataFrame, profiles: list) -> tuple[DataFrame, int, dict[str, str]]:
-    """Events counted per (ip, category, pane), the pane being the gcd of all slides.
-
-    Every window of every profile is a whole number of panes, so windows
-    can be built from these counts instead of from single events, with
-    map-side combining before the only event-level shuffle.
-    """
-    pane = 0
-    for p in profiles:
-        pane = math.gcd(pane, int(p.slide_s))
-    labels = _label_columns(profiles)
-    t = F.col("unix_time")
-    counts = events.where(usable_time(t)).groupBy("ip", "category_id", floor_to(t, pane).alias("pane")).agg(
-        F.count(F.lit(1)).alias("n"),
-        *[F.count_if(label_match("type", label)).alias(col) for label, col in labels.items()],
-    )
-    return counts, pane, labels
-
-
-def _window_of(profile, num: Column, den: Column) -> Callable[[Column], Column]:
-    """Makes a profile's window from its start, with the label counts of the pane."""
-    return lambda start: F.struct(
-        F.lit(profile.profile_id).cast("bigint").alias("profile_id"),
-        start.alias("utime_start"),
-        F.lit(profile.window_s).cast("bigint").alias("window_s"),
-        num.alias("num"),
-        den.alias("den"),
-    )
-
-
-def profile_windows(counts: DataFrame, profiles: list, labels: dict[str, str]) -> DataFrame:
-    """Each pane count once per (profile, window) containing it, with its label counts."""
-    per_profile = []
-    for p in profiles:
-        base = floor_to(F.col("pane"), p.slide_s)
-        num, den = F.col(labels[p.numerator.lower()]), F.col(labels[p.denominator.lower()])
-        starts = F.sequence(base - F.lit(p.window_s - p.slide_s), base, F.lit(p.slide_s).cast("bigint"))
-        per_profile.append(F.transform(starts, _window_of(p, num, den)))
-    return counts.select("ip", "category_id", "n", F.explode(F.concat(*per_profile)).alias("w")).select(
-        "ip", "category_id", "n", "w.*")
-
-
-def profile_features(events: DataFrame, profiles: list) -> DataFrame:
-    """Per (profile, window, ip): cnt, uniq_cnt, numerator/denominator counts, ratio."""
-    counts, _, labels = pane_counts(events, profiles)
-    windows = profile_windows(counts, profiles, labels)
-    agg = windows.groupBy("profile_id", "utime_start", "window_s", "ip").agg(
-        F.sum("n").alias("cnt"),
-        distinct_count("category_id", events.isStreaming).alias("uniq_cnt"),
-        F.sum("num").alias("clicks"),
-        F.sum("den").alias("views"),
-    )
-    return agg.select(
+    shapes = sorted({(int(p.window_s), int(p.slide_s)) for p in profiles})
+    counts = window_counts(events, shapes, {column: label for label, column in labels.items()})
+    own = F.array(*[
+        F.struct(
+            F.lit(p.profile_id).cast("bigint").alias("profile_id"), F.lit(int(p.window_s)).alias("length"), F.lit(int(p.slide_s)).alias("slide"),
+            F.col(labels[p.numerator.lower()]).alias("clicks"), F.col(labels[p.denominator.lower()]).alias("views"))
+        for p in profiles
+    ])
+    matching = F.filter(own, lambda p: (p["length"] == F.col("window_s")) & (p["slide"] == F.col("slide_s")))
+    return counts.select("utime_start", "window_s", "ip", "cnt", "uniq_cnt", F.inline(matching)).select(
         "profile_id", "utime_start", (F.col("utime_start") + F.col("window_s")).alias("utime_end"), "ip",
         "cnt", "uniq_cnt", "clicks", "views", safe_ratio(F.col("clicks"), F.col("views")).alias("ratio"),
     )
