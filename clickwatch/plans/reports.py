@@ -17,7 +17,9 @@ from clickwatch.operators import sketches
 from clickwatch.operators.streaks import streaks
 from clickwatch.plans.detection import ALERTS_SQL, features_sql, standard_alerts
 from clickwatch.plans.detection import window_features as standard_features
+from clickwatch.sinks.tables import write_table
 from clickwatch.sources.events import click_events
+from clickwatch.workspace import new_folder
 
 
 def _timed_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -205,11 +207,14 @@ def alert_budget_threshold(spark: SparkSession, data_dir: str, budget: int = 10)
     category and ratio rules has cnt > e, so it stays flagged up to its
     largest such cnt. The answer is therefore the (budget+1)-th largest of
     those per-address maxima, or 59 when fewer addresses qualify: no loop
-    over thresholds is needed.
+    over thresholds is needed. The groups that pass both rules are counted per
+    address and cnt and stored, so the events are read once.
     """
     f = standard_features(spark, data_dir)
     other_rules = (F.col("uniq_cnt") > STANDARD.max_categories) & rule_ratio_passes(F.col("ratio"), STANDARD.max_ratio)
-    peak = f.where(other_rules & F.col("ip").isNotNull()).groupBy("ip").agg(F.max("cnt").alias("peak"))
+    passing = write_table(f.where(other_rules).groupBy("ip", "cnt").agg(F.count(F.lit(1)).alias("windows")),
+                          new_folder(spark, "passing-groups"))
+    peak = passing.where(F.col("ip").isNotNull()).groupBy("ip").agg(F.max("cnt").alias("peak"))
     head = peak.orderBy(F.col("peak").desc()).limit(budget + 1)
     cut = head.agg(
         F.greatest(
@@ -218,7 +223,7 @@ def alert_budget_threshold(spark: SparkSession, data_dir: str, budget: int = 10)
         ).cast("bigint")
     ).scalar()
     ips = peak.where(F.col("peak") > cut).agg(F.count(F.lit(1))).scalar()
-    windows = f.where(other_rules & (F.col("cnt") > cut)).agg(F.count(F.lit(1))).scalar()
+    windows = passing.where(F.col("cnt") > cut).agg(F.coalesce(F.sum("windows"), F.lit(0).cast("bigint"))).scalar()
     return spark.range(1).select(cut.alias("max_events"), ips.alias("flagged_ips"), windows.alias("flagged_windows"))
 
 

@@ -69,3 +69,10 @@ def test_heavy_hitters_against_exact_counts(spark, odd_dir):
             assert ip not in got
     for ip, est in got.items():
         assert abs(est - exact[ip]) <= 0.001 * n
+
+
+def test_alert_budget_reads_the_events_once(spark, odd_dir, capsys):
+    budget = r.alert_budget_threshold(spark, odd_dir)
+    capsys.readouterr()
+    budget.explain()
+    assert "unix_time:bigint" not in capsys.readouterr().out  # the answer comes from the stored groups
