@@ -9,8 +9,8 @@ where they touch. So no task sorts all the traffic of an address, only its runs.
 ``burst_detector`` judges those bursts by rate, length and category spread.
 
 ``alert_evidence`` lists the event types and categories behind each alert;
-only events of flagged groups are collected, found by a semi-join of the
-windowed events with the (small) alert keys.
+only events of flagged groups are collected. The alerts are stored first, so
+the detector runs once, and events outside them are dropped before windows are built.
 """
 
 from __future__ import annotations
@@ -23,7 +23,9 @@ from clickwatch.functions.labels import label_match
 from clickwatch.functions.timefuncs import MAX_EPOCH_S, floor_to, usable_time
 from clickwatch.operators.features import assign_windows, evidence_lists
 from clickwatch.plans.detection import ALERTS_SQL, standard_alerts
+from clickwatch.sinks.tables import write_table
 from clickwatch.sources.events import click_events
+from clickwatch.workspace import new_folder
 
 BURST_GAP_S = 30
 BLOCK_S = 3600
@@ -89,9 +91,12 @@ def burst_detector(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alert_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each standard alert with the sorted event types and categories of its window."""
-    alerts = standard_alerts(spark, data_dir)
+    alerts = write_table(standard_alerts(spark, data_dir), new_folder(spark, "alerts"))
     keys = alerts.select("utime_start", F.col("ip").alias("alert_ip"))
-    windowed = assign_windows(click_events(spark, data_dir), STANDARD.window_s, STANDARD.slide_s)
+    addresses = alerts.select(F.col("ip").alias("alert_ip")).distinct()
+    events = click_events(spark, data_dir)
+    events = events.join(addresses, events["ip"].eqNullSafe(addresses["alert_ip"]), "left_semi")
+    windowed = assign_windows(events, STANDARD.window_s, STANDARD.slide_s)
     matched = windowed.join(
         keys, (windowed["utime_start"] == keys["utime_start"]) & windowed["ip"].eqNullSafe(keys["alert_ip"]),
         "left_semi",

@@ -18,3 +18,10 @@ def test_burst_edges(spark):
     got = sorted((r.ip or "", r.burst_start, r.burst_end, r.events, r.categories, r.clicks, r.views)
                  for r in b.bursts(spark.createDataFrame(rows, EVENT_SCHEMA)).collect())
     assert got == [("", 5, 5, 1, 1, 1, 0), ("a", 0, 30, 3, 2, 2, 1), ("a", 61, 61, 1, 1, 1, 0)]
+
+
+def test_alert_evidence_runs_the_detector_once(spark, odd_dir, capsys):
+    evidence = b.alert_evidence(spark, odd_dir)
+    capsys.readouterr()
+    evidence.explain()
+    assert capsys.readouterr().out.count("unix_time:bigint") == 1
