@@ -17,8 +17,10 @@ from clickwatch.functions.payload import parse_event_text
 from clickwatch.functions.timefuncs import event_time
 from clickwatch.plans.ingest import parse_outcome, relay_records
 from clickwatch.sinks.batches import BatchTable
+from clickwatch.sinks.tables import write_table
 from clickwatch.sources.kafka import decoded_text
 from clickwatch.sources.logs import read_log_folder
+from clickwatch.workspace import new_folder, remove_own_folder
 
 
 class QuarantineIngest:
@@ -38,7 +40,10 @@ class QuarantineIngest:
         text = decoded_text(raw) if self.decode_bytes else raw
         parsed = batch.select(*self.keys, raw.alias("raw"), parse_event_text(text).alias("e"))
         parsed = parsed.withColumn("reason", parse_outcome(F.col("raw").isNull(), F.col("e")))
-        parsed.persist()
+        # Stored rather than cached: a cached block holds all texts of a task uncompressed. Only rejects need theirs.
+        folder = new_folder(batch.sparkSession, "parsed-input")
+        parsed = write_table(parsed.select(
+            *self.keys, F.when(F.col("reason") != "ok", F.col("raw")).alias("raw"), F.col("e").dropFields("body").alias("e"), "reason"), folder)
         try:
             accepted = parsed.where(F.col("reason") == "ok").select(
                 *self.keys, "e.ip", "e.unix_time", "e.type", "e.category_id",
@@ -48,7 +53,7 @@ class QuarantineIngest:
             self.table.write(accepted, batch_id)
             self.quarantine.write(rejected, batch_id)
         finally:
-            parsed.unpersist()
+            remove_own_folder(batch.sparkSession, folder)
 
     def read(self, spark: SparkSession) -> DataFrame:
         return self.table.rows(spark).drop("batch_id")

@@ -161,3 +161,19 @@ def test_repeated_key_inside_a_value_keeps_the_other_fields(spark):
     lines = spark.createDataFrame([('{"ip":"a","type":{"k":1,"k":2},"unix_time":5}',)], "line string")
     row = parse_log_lines(lines, keep=()).first()
     assert (row.ip, row.unix_time, row.type, row.is_object) == ("a", 5, None, True)
+
+
+def test_ingest_caches_no_raw_text(spark, tmp_path, monkeypatch):
+    from clickwatch.streaming.ingest import QuarantineIngest
+
+    # Lines made up for the test.
+    lines = spark.createDataFrame([(1, '{"ip": "a", "unix_time": 5}'), (2, "broken"), (3, None)], "line_no long, line string")
+
+    def cached(self, *args):
+        raise AssertionError("a cached block holds all texts of a task at once")
+
+    monkeypatch.setattr(type(lines), "persist", cached)
+    writer = QuarantineIngest(str(tmp_path / "events"), str(tmp_path / "rejects"), ("line_no",), "line")
+    writer(lines, 0)
+    assert [(r.line_no, r.ip, r.unix_time) for r in writer.read(spark).collect()] == [(1, "a", 5)]
+    assert sorted((r.line_no, r.raw) for r in writer.read_quarantine(spark).collect()) == [(2, "broken"), (3, None)]
