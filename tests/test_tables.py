@@ -55,3 +55,13 @@ def test_split_of_no_rows_is_empty(spark, small_dir, tmp_path):
     none = reject_reasons(click_events(spark, small_dir).where("false"))
     split = write_with_quarantine(none, str(tmp_path / "split"), "reject_reason")
     assert split.count() == 0 and split.columns == none.columns
+
+
+def test_quarantine_split_sorts_no_rows(spark, tmp_path):
+    before = spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")
+    rows = spark.createDataFrame([("a", None), (None, "missing_ip"), ("b", None)], "ip string, reason string")
+    assert write_with_quarantine(rows, str(tmp_path / "split"), "reason").count() == 3
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == before
+    runs = spark._jsparkSession.sharedState().statusStore().executionsList()
+    plans = [runs.apply(i).physicalPlanDescription() for i in range(runs.size())]
+    assert "Sort" not in next(p for p in reversed(plans) if str(tmp_path) in p and "InsertInto" in p)
