@@ -3,7 +3,7 @@ import random
 import pytest
 
 from clickwatch.config import STANDARD
-from clickwatch.operators.features import window_counts, window_features
+from clickwatch.operators.features import window_counts, window_evidence, window_features
 from clickwatch.plans.profiles import run_profiles
 from clickwatch.sources.events import EVENT_SCHEMA, click_events
 from clickwatch.sources.tables import read_table
@@ -49,3 +49,7 @@ def test_profiles_shuffle_no_repeated_events(spark, odd_dir, capsys, only_flagge
 
 def test_detector_shuffles_no_repeated_events(spark, capsys):
     assert rows_multiply_last(window_features(made_up_events(spark)[1], STANDARD), capsys)
+
+
+def test_evidence_shuffles_no_repeated_events(spark, capsys):
+    assert rows_multiply_last(window_evidence(made_up_events(spark)[1], STANDARD), capsys)
