@@ -14,6 +14,7 @@ from clickwatch.config import STANDARD
 from clickwatch.functions.labels import label_match, rule_ratio_passes
 from clickwatch.functions.timefuncs import MAX_EPOCH_S, floor_to, usable_time
 from clickwatch.operators import sketches
+from clickwatch.operators.features import deal
 from clickwatch.operators.streaks import streaks
 from clickwatch.plans.detection import ALERTS_SQL, features_sql, standard_alerts
 from clickwatch.plans.detection import window_features as standard_features
@@ -96,9 +97,12 @@ def ip_traffic_share(spark: SparkSession, data_dir: str, k: int = 20) -> DataFra
 
 
 def duplicate_event_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Event rows stored more than once (all four fields equal, null = null)."""
+    """Event rows stored more than once (all four fields equal, null = null).
+
+    Most events are unique, so counting them before the shuffle would only fill the memory of the reading tasks.
+    """
     events = click_events(spark, data_dir)
-    copies = events.groupBy("ip", "unix_time", "type", "category_id").agg(F.count(F.lit(1)).alias("copies"))
+    copies = deal(events, *events.columns).groupBy(*events.columns).agg(F.count(F.lit(1)).alias("copies"))
     return copies.where(F.col("copies") >= 2)
 
 
