@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from clickwatch.config import STANDARD
 from clickwatch.functions.timefuncs import MAX_EPOCH_S, usable_time
+from clickwatch.operators.features import deal
 from clickwatch.plans.ingest import prior_max
 from clickwatch.sinks.tables import write_table
 from clickwatch.sources.events import click_events
@@ -29,14 +30,16 @@ def cadence_runs(events: DataFrame, more_than: int = STANDARD.max_events) -> Dat
     another directly, the request between them belongs to both.
     """
     usable = events.where(F.col("ip").isNotNull() & usable_time("unix_time"))
-    seconds = usable.distinct().groupBy("ip", "unix_time").agg((F.count(F.lit(1)) > 1).cast("bigint").alias("several"))
+    # Dealt out by second once, for both steps; most rows differ, so combining them before the shuffle would only fill memory.
+    # Both steps hold their rows at the same time, hence more tasks.
+    seconds = deal(usable, "ip", "unix_time", times=3).distinct().groupBy("ip", "unix_time").agg((F.count(F.lit(1)) > 1).cast("bigint").alias("several"))
     # The second before each second, together with whether it held several rows, as one number.
     marked = seconds.withColumn("mark", 2 * F.col("unix_time") + F.col("several"))
     links = prior_max(marked, ["ip"], "unix_time", "mark").where(F.col("prior").isNotNull()).select(
         "ip", "unix_time", (F.col("unix_time") - F.expr("prior div 2")).alias("gap_s"), (F.col("prior") % 2 == 1).alias("after_several"))
     # Links of one run have the same gap and the same remainder, and follow each other one gap apart.
     line = Window.partitionBy("ip", "gap_s", "phase").orderBy("unix_time")
-    links = links.withColumn("phase", F.col("unix_time") % F.col("gap_s"))
+    links = deal(links.withColumn("phase", F.col("unix_time") % F.col("gap_s")), "ip", "gap_s", "phase", times=3)
     follows = (F.lag("unix_time").over(line) == F.col("unix_time") - F.col("gap_s")) & ~F.col("after_several")
     numbered = links.withColumn("new", (~F.coalesce(follows, F.lit(False))).cast("int")).withColumn(
         "run", F.sum("new").over(line.rowsBetween(Window.unboundedPreceding, 0)))
