@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from clickwatch.config import STANDARD
 from clickwatch.functions.labels import label_match
 from clickwatch.functions.timefuncs import usable_time
+from clickwatch.operators.features import GROUP_TASKS, deal
 from clickwatch.plans.labels import latest_labels
 from clickwatch.plans.models import score, train_bot_classifier
 from clickwatch.sinks.tables import write_table
@@ -32,14 +33,23 @@ RATES = ("click_share", "log_events_per_minute", "log_categories_per_minute")
 
 
 def traffic_rates(events: DataFrame) -> DataFrame:
-    """One row per non-null address with a usable event time: its RATES so far, batch or stream."""
-    timed = events.where(F.col("ip").isNotNull() & usable_time("unix_time"))
-    counted = timed.groupBy("ip").agg(
-        F.count(F.lit(1)).alias("events"),
-        F.count_if(label_match("type", STANDARD.numerator)).alias("clicks"),
-        F.count_if(label_match("type", STANDARD.denominator)).alias("views"),
-        F.approx_count_distinct("category_id", 0.02).alias("categories"),
-        F.approx_count_distinct(F.floor(F.col("unix_time") / 60), 0.02).alias("minutes"),
+    """One row per non-null address with a usable event time: its RATES so far, batch or stream.
+
+    The sketches of an address take some kilobytes, so events are dealt out by
+    address first: a task that reads a large file would hold sketches of nearly all
+    addresses. Stored events are counted per minute and category before that, so
+    that a busy address is no burden to its task.
+    """
+    rows = events.where(F.col("ip").isNotNull() & usable_time("unix_time")).select(
+        "ip", F.floor(F.col("unix_time") / 60).alias("minute"), "category_id", F.lit(1).cast("bigint").alias("n"),
+        *[F.coalesce(label_match("type", label), F.lit(False)).cast("bigint").alias(name)
+          for name, label in (("c", STANDARD.numerator), ("v", STANDARD.denominator))])
+    if not events.isStreaming:
+        rows = deal(rows, "ip", "minute", times=GROUP_TASKS).groupBy("ip", "minute", "category_id").agg(
+            *[F.sum(name).alias(name) for name in ("n", "c", "v")])
+    counted = deal(rows, "ip", times=GROUP_TASKS).groupBy("ip").agg(
+        F.sum("n").alias("events"), F.sum("c").alias("clicks"), F.sum("v").alias("views"),
+        F.approx_count_distinct("category_id", 0.02).alias("categories"), F.approx_count_distinct("minute", 0.02).alias("minutes"),
     )
     # Addresses hardly seen yet start from the usual share of clicks, a quarter.
     share = (F.col("clicks") + 1) / (F.col("clicks") + F.col("views") + 4)
@@ -76,7 +86,15 @@ def start_live_scores(events: DataFrame, model_path: str, sink: VersionedSink, c
 
     writer = traffic_rates(events).writeStream.outputMode("update").queryName("live_bot_scores")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=f"{trigger_s} seconds")
-    return writer.option("checkpointLocation", checkpoint).foreachBatch(write).start()
+    writer = writer.option("checkpointLocation", checkpoint).foreachBatch(write)
+    # The stream keeps the settings that hold when it starts. Its state is spread like the events (see traffic_rates).
+    conf, tasks = events.sparkSession.conf, "spark.sql.shuffle.partitions"
+    before = conf.get(tasks)
+    conf.set(tasks, str(GROUP_TASKS * int(before)))
+    try:
+        return writer.start()
+    finally:
+        conf.set(tasks, before)
 
 
 def live_bot_scores(spark: SparkSession, data_dir: str) -> DataFrame:
