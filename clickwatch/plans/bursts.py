@@ -1,12 +1,13 @@
 """Request bursts and alert evidence.
 
 ``session_bursts`` splits each address's traffic into bursts: runs of
-requests with no gap longer than ``gap_s`` seconds. Events are first
-compacted to one row per (address, second), combined map-side. Seconds are
-joined to runs within blocks of an hour, then the runs of all blocks are joined
-where they touch. So no task sorts all the traffic of an address, only its runs.
+requests with no gap longer than ``gap_s`` seconds. Events are dealt out once, by
+address and hour. There they are compacted to one row per second, and seconds are
+joined to runs; then the runs of all hours are joined where they touch. So no
+task sorts all the traffic of an address, only its runs.
 
-``burst_detector`` judges those bursts by rate, length and category spread.
+``burst_detector`` judges those bursts by rate, length and category spread. The
+standard detector then runs over the addresses of the flagged bursts only.
 
 ``alert_evidence`` lists the event types and categories behind each alert;
 only events of flagged groups are collected. The alerts are stored first, so
@@ -15,13 +16,14 @@ the detector runs once, and events outside them are dropped before windows are b
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickwatch.config import STANDARD, DetectorConfig
 from clickwatch.functions.labels import label_match
 from clickwatch.functions.timefuncs import MAX_EPOCH_S, floor_to, usable_time
-from clickwatch.operators.features import assign_windows, evidence_lists
+from clickwatch.operators.features import assign_windows, deal, evidence_lists
+from clickwatch.operators.rules import detect_bots
 from clickwatch.plans.detection import ALERTS_SQL, standard_alerts
 from clickwatch.sinks.tables import write_table
 from clickwatch.sources.events import click_events
@@ -46,16 +48,14 @@ def _joined(spans: DataFrame, keys: list[str], gap_s: int) -> DataFrame:
 
 def bursts(events: DataFrame, gap_s: int = BURST_GAP_S) -> DataFrame:
     """Per address, maximal runs of requests whose consecutive times differ by at most ``gap_s``."""
-    timed = events.where(usable_time(F.col("unix_time")))
-    per_second = timed.groupBy("ip", "unix_time").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count_if(label_match("type", STANDARD.numerator)).alias("c"),
-        F.count_if(label_match("type", STANDARD.denominator)).alias("v"),
+    timed = events.where(usable_time(F.col("unix_time"))).select(
+        "ip", F.floor(F.col("unix_time") / BLOCK_S).alias("block"), F.col("unix_time").alias("first"), "category_id",
+        label_match("type", STANDARD.numerator).alias("click"), label_match("type", STANDARD.denominator).alias("view"))
+    per_second = deal(timed, "ip", "block").groupBy("ip", "block", "first").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if("click").alias("c"), F.count_if("view").alias("v"),
         F.collect_set("category_id").alias("cats"),
     )
-    seconds = per_second.withColumnsRenamed({"unix_time": "first"}).withColumn("last", F.col("first"))
-    blocked = seconds.withColumn("block", F.floor(F.col("first") / BLOCK_S))
-    within = _joined(blocked, ["ip", "block"], gap_s).drop("block")
+    within = _joined(per_second.withColumn("last", F.col("first")), ["ip", "block"], gap_s).drop("block")
     return _joined(within, ["ip"], gap_s).select(
         "ip", F.col("first").alias("burst_start"), F.col("last").alias("burst_end"), (F.col("last") - F.col("first")).alias("duration_s"),
         F.col("n").alias("events"), F.size("cats").alias("categories"), F.col("c").alias("clicks"), F.col("v").alias("views"))
@@ -66,15 +66,19 @@ def session_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     return bursts(click_events(spark, data_dir))
 
 
+def breaks_rules(config: DetectorConfig = STANDARD) -> Column:
+    """Whether a burst with an address breaks the rate and category rules over at least a window's length."""
+    rate = F.col("events") * config.window_s > config.max_events * F.col("duration_s")
+    return F.col("ip").isNotNull() & (F.col("duration_s") >= config.window_s) & rate & (F.col("categories") > config.max_categories)
+
+
 def flagged_bursts(found: DataFrame, alerts: DataFrame, config: DetectorConfig = STANDARD) -> DataFrame:
-    """Bursts that break the rate and category rules over at least a window's length.
+    """Bursts that break the rules (see ``breaks_rules``).
 
     ``window_alerts`` counts the alerts of the same address whose window
     overlaps the burst: 0 means that the windowed detector saw nothing.
     """
-    rate = F.col("events") * config.window_s > config.max_events * F.col("duration_s")
-    flagged = found.where(F.col("ip").isNotNull() & (F.col("duration_s") >= config.window_s) & rate
-                          & (F.col("categories") > config.max_categories))
+    flagged = found.where(breaks_rules(config))
     # Windows begin at multiples of the slide, so the overlapping ones can be listed and looked up.
     first = floor_to(F.col("burst_start") - config.window_s, config.slide_s) + config.slide_s
     starts = F.sequence(first, floor_to(F.col("burst_end"), config.slide_s), F.lit(config.slide_s).cast("bigint"))
@@ -86,7 +90,10 @@ def flagged_bursts(found: DataFrame, alerts: DataFrame, config: DetectorConfig =
 
 def burst_detector(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fast, long and wide request bursts, as a second opinion on the standard detector."""
-    return flagged_bursts(bursts(click_events(spark, data_dir)), standard_alerts(spark, data_dir))
+    events = click_events(spark, data_dir)
+    flagged = write_table(bursts(events).where(breaks_rules()), new_folder(spark, "flagged-bursts"))
+    addresses = F.broadcast(flagged.select("ip").distinct())
+    return flagged_bursts(flagged, detect_bots(events.join(addresses, "ip", "left_semi")))
 
 
 def alert_evidence(spark: SparkSession, data_dir: str) -> DataFrame:

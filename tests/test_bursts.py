@@ -25,3 +25,9 @@ def test_alert_evidence_runs_the_detector_once(spark, odd_dir, capsys):
     capsys.readouterr()
     evidence.explain()
     assert capsys.readouterr().out.count("unix_time:bigint") == 1
+
+
+def test_events_are_shuffled_once_for_bursts(spark, odd_dir, capsys):
+    capsys.readouterr()
+    b.session_bursts(spark, odd_dir).explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 2  # the events, then their runs
