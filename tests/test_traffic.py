@@ -120,3 +120,12 @@ def test_latency_when_views_withdraw_the_alert(spark):
     assert got == detected(records, config) and len(got) == 2
     early = latency.first_detection(frame.limit(21), config).collect()
     assert [r.still_flagged for r in early] == [False, False]
+
+
+def test_events_of_unflagged_addresses_are_not_shuffled(spark, odd_dir, capsys):
+    events = click_events(spark, odd_dir)
+    alerts = spark.createDataFrame([("a", 0, 120)], "ip string, utime_start bigint, utime_end bigint")
+    capsys.readouterr()
+    traffic.mark_bot_traffic(events, alerts).explain()
+    clean = capsys.readouterr().out.split("LeftAnti")
+    assert len(clean) == 2 and "Exchange hashpartitioning(ip" not in clean[1]
