@@ -61,7 +61,9 @@ class BatchTable:
         full = T.StructType(schema.fields + [
             T.StructField("batch_id", T.LongType()), T.StructField("attempt", T.StringType())])
         rows = spark.read.schema(full).parquet(f"{self.path}/rows")
-        return rows.join(self.commits(spark), ["batch_id", "attempt"], "left_semi").select(*schema.names, "batch_id")
+        # One row per batch. A shuffle by batch would send all rows of a large batch to one task.
+        commits = F.broadcast(self.commits(spark))
+        return rows.join(commits, ["batch_id", "attempt"], "left_semi").select(*schema.names, "batch_id")
 
     def latest_rows(self, spark: SparkSession) -> DataFrame:
         """Rows of the highest committed batch only, without ``batch_id``."""

@@ -37,3 +37,17 @@ def test_replay_without_rows_leaves_none(spark, tmp_path):
     table.write(spark.createDataFrame([], "ip string, cnt bigint"), 1)
     assert [(r.batch_id, r.ip) for r in table.rows(spark).collect()] == [(0, "a")]
     assert table.latest_rows(spark).count() == 0
+
+
+def test_rows_of_a_batch_are_read_where_they_are(spark, tmp_path, capsys):
+    # Without automatic broadcasts, as for a table too large for them.
+    table = BatchTable(str(tmp_path / "table"))
+    table.write(spark.range(10), 0)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        capsys.readouterr()
+        table.rows(spark).explain()
+        assert "SortMergeJoin" not in capsys.readouterr().out
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
