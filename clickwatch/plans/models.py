@@ -151,8 +151,10 @@ def label_suspicion(features: DataFrame, labels: DataFrame, columns: tuple[str,
 
 def suspect_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labels to review first, before the next model learns from them."""
-    features = write_table(ip_features(click_events(spark, data_dir)), new_folder(spark, "ip_features"))
-    return label_suspicion(features, latest_labels(read_table(spark, data_dir, "ip_labels")))
+    labels = latest_labels(read_table(spark, data_dir, "ip_labels"))
+    # An address's features come from its own events alone, and only labelled addresses are judged or learned from.
+    events = click_events(spark, data_dir).join(F.broadcast(labels.select("ip")), "ip", "left_semi")
+    return label_suspicion(write_table(ip_features(events), new_folder(spark, "ip_features")), labels)
 
 
 def behaviour_clusters(features: DataFrame, k: int = 6, seed: int = 7) -> DataFrame:

@@ -37,3 +37,13 @@ def test_clusters_cover_every_address(spark, small_dir):
     clusters = m.behaviour_clusters(features, k=3)
     assert clusters.count() == features.count()
     assert clusters.select("cluster").distinct().count() <= 3
+
+
+def test_suspect_labels_work_out_features_of_labelled_addresses_only(spark, odd_dir, monkeypatch):
+    from clickwatch.plans import models
+
+    seen, features_of = [], models.ip_features
+    monkeypatch.setattr(models, "ip_features", lambda events: seen.append(events) or features_of(events))
+    models.suspect_labels(spark, odd_dir)
+    labels = spark.read.parquet(f"{odd_dir}/ip_labels.parquet")
+    assert seen[0].join(labels, "ip", "left_anti").isEmpty()
