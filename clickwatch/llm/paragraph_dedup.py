@@ -28,8 +28,9 @@ from pyspark.sql import functions as F
 
 from clickwatch.llm.components import components
 from clickwatch.llm.near_dedup import SIMILARITY, verified_links
-from clickwatch.llm.tables import documents, located, stored
+from clickwatch.llm.tables import documents, located, stored, stored_at
 from clickwatch.llm.words import mix, run_hashes, shingles, slices, word_spans
+from clickwatch.workspace import new_folder, remove_own_folder
 
 LEAST_WORDS = 16
 RUN_CHOICES = 36
@@ -204,7 +205,8 @@ def repeated_passages(docs: DataFrame, similarity: float = SIMILARITY) -> DataFr
     rows = located(docs.select("doc_id", "text")).select(
         "doc_id", F.xxhash64("row_file").alias("file"), "row_at", F.col("text").cast("binary").alias("text")
     )
-    spans = stored(rows.mapInPandas(_all_passages, _SCHEMA), "passages")
+    all_spans = new_folder(docs.sparkSession, "passages")
+    spans = stored_at(rows.mapInPandas(_all_passages, _SCHEMA), all_spans)
     place = F.struct("file", "row_at")
 
     def texts_of(wanted: DataFrame) -> DataFrame:
@@ -220,6 +222,7 @@ def repeated_passages(docs: DataFrame, similarity: float = SIMILARITY) -> DataFr
     repeated = stored(repeated.select("words", F.coalesce("root", "words").alias("root"), "n"), "repeated-words")
     found = spans.select("doc_id", "file", "row_at", "start", "length", "words", F.col("bands").isNull().alias("run"))
     found = stored(_joined_evenly(found, repeated, "words").drop("words"), "repeated-passages")
+    remove_own_folder(docs.sparkSession, all_spans)  # most passages occur once: the largest table of all
 
     order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "file", "row_at", "start", "length")
     classes = found.groupBy("root").agg(
@@ -242,8 +245,7 @@ def _grown_runs(matches: DataFrame, rows: DataFrame) -> DataFrame:
     around = by_text.join(rows.select("file", "row_at", "text"), ["file", "row_at"]).mapInPandas(
         _surroundings, "file long, row_at long, start int, length int, before binary, after binary"
     )
-    around = stored(around, "passage-surroundings")
-    known = matches.join(around, ["file", "row_at", "start", "length"])
+    known = stored(matches.join(around, ["file", "row_at", "start", "length"]), "passage-surroundings")
     is_first = _is_first()
     firsts = known.where(is_first).groupBy("root").agg(
         F.first("before").alias("first_before"), F.first("after").alias("first_after"), F.first("class_size").alias("n")

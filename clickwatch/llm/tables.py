@@ -6,7 +6,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickwatch.workspace import new_folder
+from clickwatch.workspace import new_folder, shuffles_freed
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,10 +18,15 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     """``df`` written once to the shared work folder and read back.
 
     The written table cuts the lineage: lost executors cost no recomputation
-    of the steps before it.
+    of the steps before it. Nor are their shuffle files needed any more.
     """
-    path = new_folder(df.sparkSession, purpose)
-    df.write.parquet(path)
+    return stored_at(df, new_folder(df.sparkSession, purpose))
+
+
+def stored_at(df: DataFrame, path: str) -> DataFrame:
+    """:func:`stored` in the new folder ``path``, for callers that delete the table when they are done with it."""
+    with shuffles_freed(df.sparkSession):
+        df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
