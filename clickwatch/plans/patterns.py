Cadence runs: shuffle only parts that can belong to a long run

Symptom: steady_cadence_runs shuffled the requests of all addresses four times, whatever their intervals.
Evidence: on 9 million events it wrote 565 MB of shuffle data and read 739 MB, twice for the second before each request and once more for the gaps between them, though only 5,471 runs were found. Tasks took up to 168 MB.
Fix: requests are dealt out once by address and hour, sorted once, and joined into runs there. Only runs that are long enough or touch the end of their hour are stored and joined across hours.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1553 -> 732 s, shuffle 6.65 -> 1.96 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.66 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 604 -> 671 MB; at 6 GB of input CPU 7566 -> 2957 s, shuffle 40.22 -> 11.78 GB, spill 0.00 -> 0.00 GB, read 2.23 -> 3.94 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 604 -> 772 MB; with hot keys, at 1 GB of input CPU 1363 -> 848 s, shuffle 5.83 -> 1.93 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.64 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 638 -> 705 MB.

@@ -18,33 +18,65 @@ from clickwatch.sinks.tables import write_table
 from clickwatch.sources.events import click_events
 from clickwatch.workspace import new_folder
 
-#: Steps of an address are taken from blocks of its traffic of this length.
+#: The traffic of an address is searched in blocks of this length.
 PATH_BLOCK_S = 3600
 
 
+def run_parts(events: DataFrame, more_than: int) -> DataFrame:
+    """Runs of requests at one gap, each as far as it lies in one block of its address's traffic.
+
+    A link leads from one second with requests to the next. One row per part of a run:
+    ip, gap_s, the seconds that its first and last link lead to, its number of
+    links, and whether several different rows lie in the second before it
+    (``after_several``) and in its last one (``several``). The first second of a
+    block is a part without a gap. Left out are parts of up to ``more_than``
+    requests that traffic of other blocks can't lengthen.
+    """
+    usable = events.where(F.col("ip").isNotNull() & usable_time("unix_time"))
+    # Dealt out once, for all steps; most rows differ, so combining them before the shuffle would only fill memory.
+    dealt = deal(usable.withColumn("block", F.floor(F.col("unix_time") / PATH_BLOCK_S)), "ip", "block", times=3)
+    kind = F.struct("type", "category_id")
+    seconds = dealt.groupBy("ip", "block", "unix_time").agg((F.min(kind) != F.max(kind)).alias("several"))
+    order = Window.partitionBy("ip", "block").orderBy("unix_time")
+    before = F.lag("unix_time").over(order)
+    links = seconds.select(
+        "*", (F.col("unix_time") - before).alias("gap_s"), (before - F.lag("unix_time", 2).over(order)).alias("gap_before"),
+        F.lag("several", 1, False).over(order).alias("after_several"), F.lead("unix_time").over(order).isNull().alias("at_end"))
+    new = F.col("after_several") | ~F.col("gap_s").eqNullSafe(F.col("gap_before"))
+    parts = links.withColumn("part", F.sum(new.cast("int")).over(order)).groupBy("ip", "block", "part").agg(
+        F.min("gap_s").alias("gap_s"), F.min("unix_time").alias("first_link"), F.max("unix_time").alias("last_link"), F.count(F.lit(1)).alias("links"),
+        F.bool_or("after_several").alias("after_several"), F.bool_or("several").alias("several"), F.bool_or("at_end").alias("at_end"))
+    # Part 0 is the first second of the block, part 1 begins there.
+    return parts.where((F.col("part") <= 1) | F.col("at_end") | (F.col("links") + 1 > more_than)).drop("block", "part", "at_end")
+
+
 def cadence_runs(events: DataFrame, more_than: int = STANDARD.max_events) -> DataFrame:
     """Runs of more than ``more_than`` requests of an address that all follow at the same gap above 0.
 
     Rows equal in all columns count as one. A second with several different
     rows ends the run before it and begins the next. Where one run follows
     another directly, the request between them belongs to both.
+
+    Runs are found in blocks of time first, so only the few parts that can
+    belong to a long run are shuffled again and joined across blocks.
     """
-    usable = events.where(F.col("ip").isNotNull() & usable_time("unix_time"))
-    # Dealt out by second once, for both steps; most rows differ, so combining them before the shuffle would only fill memory.
-    # Both steps hold their rows at the same time, hence more tasks.
-    seconds = deal(usable, "ip", "unix_time", times=3).distinct().groupBy("ip", "unix_time").agg((F.count(F.lit(1)) > 1).cast("bigint").alias("several"))
-    # The second before each second, together with whether it held several rows, as one number.
-    marked = seconds.withColumn("mark", 2 * F.col("unix_time") + F.col("several"))
-    links = prior_max(marked, ["ip"], "unix_time", "mark").where(F.col("prior").isNotNull()).select(
-        "ip", "unix_time", (F.col("unix_time") - F.expr("prior div 2")).alias("gap_s"), (F.col("prior") % 2 == 1).alias("after_several"))
-    # Links of one run have the same gap and the same remainder, and follow each other one gap apart.
-    line = Window.partitionBy("ip", "gap_s", "phase").orderBy("unix_time")
-    links = deal(links.withColumn("phase", F.col("unix_time") % F.col("gap_s")), "ip", "gap_s", "phase", times=3)
-    follows = (F.lag("unix_time").over(line) == F.col("unix_time") - F.col("gap_s")) & ~F.col("after_several")
+    # Stored, as the search for the second before each block reads them twice.
+    parts = write_table(run_parts(events, more_than), new_folder(events.sparkSession, "run-parts"))
+    # The last second before each part, together with whether it held several rows, as one number.
+    marked = prior_max(parts.withColumn("mark", 2 * F.col("last_link") + F.col("several").cast("bigint")), ["ip"], "first_link", "mark")
+    across = F.col("gap_s").isNull()
+    links = marked.where(~across | F.col("prior").isNotNull()).select(
+        "ip", "first_link", "last_link", "links",
+        F.when(across, F.col("first_link") - F.expr("prior div 2")).otherwise(F.col("gap_s")).alias("gap_s"),
+        F.when(across, F.col("prior") % 2 == 1).otherwise(F.col("after_several")).alias("after_several"))
+    # Parts of one run have the same gap and the same remainder, and follow each other one gap apart.
+    line = Window.partitionBy("ip", "gap_s", "phase").orderBy("first_link")
+    links = deal(links.withColumn("phase", F.col("first_link") % F.col("gap_s")), "ip", "gap_s", "phase", times=3)
+    follows = (F.lag("last_link").over(line) == F.col("first_link") - F.col("gap_s")) & ~F.col("after_several")
     numbered = links.withColumn("new", (~F.coalesce(follows, F.lit(False))).cast("int")).withColumn(
         "run", F.sum("new").over(line.rowsBetween(Window.unboundedPreceding, 0)))
     runs = numbered.groupBy("ip", "gap_s", "phase", "run").agg(
-        F.min("unix_time").alias("second"), F.max("unix_time").alias("run_end"), F.count(F.lit(1)).alias("links"))
+        F.min("first_link").alias("second"), F.max("last_link").alias("run_end"), F.sum("links").alias("links"))
     return runs.where(F.col("links") + 1 > more_than).select(
         "ip", (F.col("second") - F.col("gap_s")).alias("run_start"), "run_end", "gap_s", (F.col("links") + 1).alias("requests"))
 

@@ -1,6 +1,7 @@
 """Bot traffic, bursts, cadence, paths and detection latency against SQL, brute force and made-up rows."""
 
 import datetime as dt
+import random
 from collections import defaultdict
 
 import pytest
@@ -66,6 +67,49 @@ def test_cadence_runs_share_a_request_and_break_at_double_seconds(spark):
         ("a", 0, 40, 10, 5), ("a", 40, 52, 3, 5), ("b", 0, 40, 10, 5), ("b", 40, 70, 10, 4)]
 
 
+def runs_in_order(rows, more_than):
+    """Brute force: walks through the seconds of each address in order."""
+    seconds = defaultdict(set)
+    for ip, t, kind, category in rows:
+        if ip is not None and brute.usable(t):
+            seconds[ip, t].add((kind, category))
+    found = []
+    for ip in {ip for ip, _ in seconds}:
+        times = sorted(t for other, t in seconds if other == ip)
+        run = times[:1]
+        for t in times[1:] + [None]:
+            if t is not None and len(run) > 1 and (t - run[-1] != run[-1] - run[-2] or len(seconds[ip, run[-1]]) > 1) or t is None:
+                if len(run) > max(1, more_than):
+                    found.append((ip, run[0], run[-1], run[1] - run[0], len(run)))
+                run = run[-1:]
+            run.append(t)
+    return sorted(found)
+
+
+@pytest.mark.parametrize("more_than", [1, 3, 20])
+def test_cadence_runs_over_several_blocks(spark, more_than):
+    """Made-up addresses: steady ones over borders of blocks, some with double seconds or repeated rows, and random ones."""
+    rng, block = random.Random(3), patterns.PATH_BLOCK_S
+    rows = [(f"every {gap} s", t, "click", 1) for gap in (7, 600, block, 2 * block + 1) for t in range(5, 30 * gap, gap)]
+    rows += [("random", rng.randrange(0, 3 * block), rng.choice(["click", None]), rng.choice([1, None])) for _ in range(3000)]
+    rows += [("", t, None, None) for t in range(block - 40, block + 40, 4)] + [("", block, None, 1), ("", block + 20, "click", None)]
+    rows += [("double at the border", t, kind, 1) for t in range(block - 50, block + 50, 10) for kind in ["click", "view"][:1 + (t == block - 10)]]
+    rows += [(None, t, "click", 1) for t in range(0, 500, 5)] + [("once", 9, "click", 1), ("no time", None, "click", 1), ("early", -5, "click", 1)]
+    found = patterns.cadence_runs(events(spark, rows + rows[::3]), more_than)
+    assert sorted(tuple(r) for r in found.collect()) == runs_in_order(rows, more_than)
+
+
+def test_no_events_have_no_cadence(spark):
+    assert patterns.cadence_runs(events(spark, [])).collect() == []
+
+
+def test_only_parts_of_long_runs_are_looked_at_across_blocks(spark):
+    """Made-up traffic whose gaps change all the time, but for one long run."""
+    rows = [("a", t * (t + 1) // 2, "click", 1) for t in range(1, 80)] + [("b", t, "click", 1) for t in range(100, 3000, 10)]
+    parts = patterns.run_parts(events(spark, rows), more_than=59).groupBy("ip").count().collect()
+    assert {r.ip: r["count"] for r in parts} == {"a": 3, "b": 2}
+
+
 def test_steps_across_the_border_of_two_blocks(spark):
     border = patterns.PATH_BLOCK_S
     rows = [("a", border - 120, "x", 1), ("a", border, "x", 2), ("a", border + 121, "x", 3), ("a", border + 121, "x", 3)]
