SQL window features: collect lists after the events are dealt out

Symptom: sql_functions spilled to disk, because the tasks that read the events collected lists for every window and address in their files.
Evidence: on 9 million events it shuffled 293 MB and an executor took 2,108 MB. With 1.5 GB of memory for six tasks and large file splits, a local run spilled 226 MB.
Fix: events are dealt out once by address and block of time, to more tasks than usual. The SQL text repeats them for their windows and collects the lists there, without another shuffle.
Effect: at 1 GB of input CPU 921 -> 690 s, shuffle 3.05 -> 1.06 GB, spill 1.93 -> 0.00 GB, read 0.35 -> 0.37 GB, longest task 50 -> 11 s, peak JVM execution memory of a task 0 -> 705 MB; at 6 GB of input CPU 4236 -> 3535 s, shuffle 18.29 -> 6.38 GB, spill 11.68 -> 0.00 GB, read 2.09 -> 2.23 GB, longest task 50 -> 13 s, peak JVM execution memory of a task 0 -> 705 MB; with hot keys, at 1 GB of input CPU 879 -> 712 s, shuffle 2.96 -> 1.05 GB, spill 1.64 -> 0.00 GB, read 0.34 -> 0.36 GB, longest task 47 -> 14 s, peak JVM execution memory of a task 0 -> 738 MB.

@@ -174,6 +174,16 @@ def window_features(events: DataFrame, config: DetectorConfig = STANDARD) -> Dat
     )
 
 
+def events_in_blocks(events: DataFrame, config: DetectorConfig = STANDARD) -> DataFrame:
+    """Usable events dealt out by address and ``block`` of time, with the ``pane`` (slide) each lies in.
+
+    Windows are built from them without another shuffle: repeat each event for its
+    windows, keep those that start in its block (``BLOCK_WINDOWS`` window lengths), and group by block too.
+    """
+    timed = timed_events(events).where(F.col("event_time").isNotNull())
+    return deal(_in_blocks(timed, config.slide_s, [(config.window_s, config.slide_s)]), "ip", "block", times=GROUP_TASKS)
+
+
 def window_evidence(events: DataFrame, config: DetectorConfig = STANDARD) -> DataFrame:
     """Per (window, ip): every non-null type and category, duplicates kept, sorted.
 

@@ -152,21 +152,28 @@ def custom_label_ratio(spark: SparkSession, data_dir: str, numerator: str = "vie
     return label_ratio_features(click_events(spark, data_dir), config)
 
 
+# Windows of 120 s every 60 s. Each lies whole in the block of time that it starts in.
 SQL_WINDOW_FEATURES = """
-SELECT unix_seconds(window.start) AS utime_start, ip,
+SELECT utime_start, ip,
        label_ratio(collect_list(type)) AS ratio,
        distinct_count(collect_list(category_id)) AS uniq_cnt
-FROM {view}
-GROUP BY window(event_time, '120 seconds', '60 seconds'), ip
+FROM {view} LATERAL VIEW explode(array(pane - 60, pane)) AS utime_start
+WHERE floor(utime_start / {block_s}) = block
+GROUP BY block, utime_start, ip
 """
 
 
 def sql_functions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Window features computed in SQL text through the registered functions."""
+    """Window features computed in SQL text through the registered functions.
+
+    Lists hardly shrink the rows, so events are dealt out before they are
+    collected: a task then holds the lists of its own windows only.
+    """
     register_sql_functions(spark)
     view = "clickwatch_click_events"
-    feat.with_event_time(click_events(spark, data_dir)).createOrReplaceTempView(view)
-    return spark.sql(SQL_WINDOW_FEATURES.format(view=view))
+    events = feat.with_event_time(click_events(spark, data_dir))
+    feat.events_in_blocks(events, STANDARD).createOrReplaceTempView(view)
+    return spark.sql(SQL_WINDOW_FEATURES.format(view=view, block_s=feat.BLOCK_WINDOWS * STANDARD.window_s))
 
 
 def event_time(spark: SparkSession, data_dir: str) -> DataFrame:
